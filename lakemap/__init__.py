@@ -8,3 +8,11 @@ change feed.  Every job is a lazy DataFrame plan that runs on the cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few Python helpers that run inside tasks (vectorized UDFs) are shipped
+# with the task itself, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

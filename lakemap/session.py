@@ -6,7 +6,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lakemap job expects; all are plain Spark options.
 DEFAULT_CONF = {
@@ -63,3 +63,17 @@ def tables_output(spark: SparkSession, tables_dir: str) -> str:
 def run_id() -> str:
     """A fresh id for version folders; ids sort in the order they were made."""
     return f"{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Iterative jobs continue from the written copy: the plan restarts from a
+    file scan, so neither the lineage nor the optimizer's view of earlier
+    rounds grows with the number of rounds, and a lost executor only redoes
+    the current round.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/lakemap-{run_id()}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

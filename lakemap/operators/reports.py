@@ -34,13 +34,14 @@ def dictionary_scripts(scripts: DataFrame) -> DataFrame:
     kept = scripts.groupBy("layer", "name").agg(
         F.max_by(F.struct("path", "sql_text"), F.col("path")).alias("s")
     )
-    return kept.select(
+    with_refs = kept.select(
         "layer",
         "name",
         F.col("s.path").alias("path"),
         F.col("s.sql_text").alias("sql_text"),
-        text.script_refs(F.col("layer"), text.extract_refs(F.col("s.sql_text"))).alias("refs"),
+        text.extract_refs(F.col("s.sql_text")).alias("all_refs"),
     )
+    return with_refs.select("layer", "name", "path", "sql_text", text.script_refs("layer", "all_refs").alias("refs"))
 
 
 def scan_audit(scripts: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def non_table_refs(scripts: DataFrame) -> DataFrame:
 
 def orphan_scripts(scripts: DataFrame) -> DataFrame:
     """Scripts that add no edge, with the reason: no_text, no_reference or no_edge."""
-    refs = text.extract_refs("sql_text")
+    scripts = scripts.withColumn("refs", text.extract_refs("sql_text"))
+    refs = F.col("refs")
     bronze_edge = F.exists(refs, lambda r: F.size(text.split_two_part(r)) == 2)
     upper_edge = F.exists(refs, lambda r: text.is_layer_ref(r))
     adds_edge = F.when(F.col("layer") == "bronze", bronze_edge).otherwise(upper_edge)

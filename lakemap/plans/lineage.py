@@ -7,11 +7,12 @@ one job, replaces its stored table and returns the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemap.operators import lineage
 from lakemap.plans.inputs import EDGES_CTE_SQL, LAKE_REFS_CTES_SQL, lake_script_files, unique_lake_scripts
 from lakemap.session import tables_output
-from lakemap.sources.sinks import read_stored, replace_table
+from lakemap.sources.sinks import read_stored, replace_table, replace_tables
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +74,33 @@ def lineage_from_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB SQL for the distinct edge list (view ``scripts``).
 TABLE_LINEAGE_SQL = f"WITH {LAKE_REFS_CTES_SQL}, {EDGES_CTE_SQL} SELECT Source, Target FROM edges"
+
+
+# The six stored tables of a full run, in the order they are built.
+RUN_TABLES = ("all_columns", "bronze_tables", "bronze_sources", "silver_tables", "gold_tables", "dl_table_lineage")
+
+
+def full_lineage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole lineage job and replace all six stored tables together.
+
+    Every table is written first and only then are all six switched to their
+    new versions, so a failing step raises before any table changes and
+    readers see the old tables until then.  Returns each table's row count.
+    """
+    from lakemap.plans.catalog import inventory
+
+    frames = {
+        "all_columns": inventory(spark, tables_dir),
+        "bronze_tables": bronze_stage(spark, tables_dir),
+        "bronze_sources": lineage.bronze_sources(unique_lake_scripts(spark, tables_dir, ("bronze",))),
+        "silver_tables": layer_stage(spark, tables_dir, "silver"),
+        "gold_tables": layer_stage(spark, tables_dir, "gold"),
+        "dl_table_lineage": edges(spark, tables_dir),
+    }
+    stored = replace_tables(spark, tables_output(spark, tables_dir), frames)
+    counts = [stored[name].agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+              for name in RUN_TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -53,8 +53,8 @@ def layer_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def script_refs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each script's reference list as chosen by its layer."""
-    refs = text.script_refs("layer", text.extract_refs("sql_text"))
-    return _per_script(spark, tables_dir, "layer", refs.alias("refs"))
+    per_script = _per_script(spark, tables_dir, "layer", text.extract_refs("sql_text").alias("all_refs"))
+    return per_script.select("script_id", "layer", text.script_refs("layer", "all_refs").alias("refs"))
 
 
 def script_names(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,8 +153,10 @@ def wide_refs_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-script report frame (path, name, text, references) without all-empty columns."""
-    frame = unique_lake_scripts(spark, tables_dir).select(
-        "layer", "path", "name", "sql_text", text.script_refs("layer", text.extract_refs("sql_text")).alias("tables_from")
+    frame = (
+        unique_lake_scripts(spark, tables_dir)
+        .withColumn("all_refs", text.extract_refs("sql_text"))
+        .select("layer", "path", "name", "sql_text", text.script_refs("layer", "all_refs").alias("tables_from"))
     )
     return reports.drop_empty_columns(frame)
 

@@ -72,34 +72,19 @@ def write_layer_json(scripts: DataFrame, path: str) -> None:
     )
 
 
-def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: list[str], partition_col: str) -> None:
-    """Merge ``updates`` into the partitioned Parquet table at ``path``, replacing rows by ``key``.
-
-    Only partitions that ``updates`` touches are rewritten (dynamic partition
-    overwrite), so a merge costs the size of the touched partitions, not of the
-    table.  Deletions are stored as rows too (a flag column the caller keeps),
-    so a partition never has to become empty.  Re-applying the same updates
-    changes nothing, which makes the merge safe to retry after a failure.
+def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> None:
+    """Replace the partitions of the table at ``path`` that ``rows`` holds, leaving the others.
+
+    ``rows`` is written to the checkpoint folder first, so the plan no longer
+    reads the partitions being replaced; then only those partitions are
+    overwritten (dynamic partition overwrite).  Callers keep deleted keys as
+    flagged rows, so a rewritten partition is never empty.
     """
-    from lakemap.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    merged = updates
-    if table_exists(spark, path):
-        existing = spark.read.parquet(path)
-        touched = updates.select(partition_col).distinct()
-        old = existing.join(touched, partition_col, "left_semi").join(
-            updates.select(*key, partition_col), [*key, partition_col], "left_anti"
-        )
-        merged = old.unionByName(updates.select(*existing.columns))
-    # Materialize before overwriting the partitions the plan reads from.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    from lakemap.session import materialize
+
+    materialize(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition_col
+    ).parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from lakemap.sources import files
 
 
-def blob_stream_ingest(spark: SparkSession, container_root: str, table: str, checkpoint: str) -> DataFrame:
+def blob_stream_ingest(
+    spark: SparkSession, container_root: str, table: str, checkpoint: str, prefix: str = "ddl/"
+) -> DataFrame:
     """Append each new script object under ``container_root`` to the script table at ``table``.
 
-    Objects named ``ddl/<project>/<Layer>/<file>.sql`` become rows (path,
+    Objects named ``<prefix><project>/<Layer>/<file>.sql`` become rows (path,
     layer, name, sql_text).  Each micro-batch is written to its own
     ``epoch=<id>`` partition with overwrite, so a replayed micro-batch
     replaces its own earlier attempt and every object lands exactly once.
     Runs until no new object is waiting, then returns the table.
     """
-    scripts = files.layer_scripts(files.stream_tree(spark, container_root), folder_parts=2).select(
-        "path", "layer", "name", "sql_text"
-    )
+    objects = files.stream_tree(spark, container_root).where(F.col("name").startswith(prefix))
+    scripts = files.layer_scripts(objects, folder_parts=2).select("path", "layer", "name", "sql_text")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         (

@@ -1,13 +1,22 @@
 """Graph analyses of the lineage edge list (Source -> Target), as iterated DataFrame jobs.
 
-Every traversal here is a breadth-first expansion: each round joins the newest
-frontier with the edge list, removes what is already known with an anti-join
-and is checkpointed to the shared checkpoint folder, so rounds stay cheap and
-a lost executor recomputes one round, not the whole history.  The number of
-rounds follows the graph's depth, never the number of tables; cycles end the
-expansion because known pairs are never expanded twice.  Skewed joins on hot
-tables are split by adaptive execution; nothing is collected to the driver
-except per-round "anything new?" checks and single scalars.
+Every traversal here is a breadth-first expansion.  Reachability from many
+start tables has two plans, chosen by the size of the distinct arc list:
+
+* up to ``TASK_ARCS_LIMIT`` arcs, the arc list is written once to the shared
+  checkpoint folder and every task reads it whole, builds a compressed
+  adjacency array with numpy and runs one search per start table of its
+  share; Spark spreads the start tables over the tasks.  The work per start
+  is one pass over the arcs, with no shuffle of the (possibly quadratic)
+  pair set;
+* beyond it, each round joins the newest frontier with the arc list, removes
+  what is already known with an anti-join and is written to the checkpoint
+  folder, so a lost executor recomputes one round, not the whole history.
+
+Either way the number of levels follows the graph's depth, never the number
+of tables, and cycles end the expansion because known pairs are never
+expanded twice.  Nothing is collected to the driver except per-round
+"anything new?" checks and single scalars.
 """
 
 from __future__ import annotations
@@ -17,11 +26,20 @@ from pyspark.sql import functions as F
 
 from lakemap.functions.text import LAYERS, node_layer
 from lakemap.session import materialize as _materialize
+from lakemap.session import write_scratch
+
+# Arc lists up to this many rows are read whole by each traversal task (about
+# a hundred bytes per arc in task memory); longer ones use join rounds.
+TASK_ARCS_LIMIT = 2_000_000
 
 
 def arcs(edges: DataFrame) -> DataFrame:
-    """Edges as (src, dst), distinct."""
-    return edges.select(F.col("Source").alias("src"), F.col("Target").alias("dst")).distinct()
+    """Edges as (src, dst), distinct; an edge with a missing end is no arc."""
+    return (
+        edges.select(F.col("Source").alias("src"), F.col("Target").alias("dst"))
+        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+        .distinct()
+    )
 
 
 def nodes(edges: DataFrame) -> DataFrame:
@@ -33,13 +51,114 @@ def nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def reachable(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """(start, node, distance): ``node`` is reached from ``start`` by >= 1 edges, ``distance`` fewest.
+def _written_arcs(edges: DataFrame) -> tuple[str, DataFrame, int]:
+    """The distinct arcs written to the checkpoint folder: (folder, frame over it, row count)."""
+    path = write_scratch(arcs(edges))
+    e = edges.sparkSession.read.parquet(path)
+    return path, e, e.count()
 
-    ``starts`` (column ``node``) limits the start nodes; all nodes by default.
-    A node reaches itself only through a cycle, at its shortest cycle length.
+
+def _searches(arc_folder: str, summary: bool):
+    """A ``mapInPandas`` function: breadth-first searches from each ``start`` of its input.
+
+    The task reads the arc folder once and keeps it as sorted node names and
+    a compressed adjacency array.  Each search marks nodes with the level at
+    which they are first reached (>= 1, so a start is marked only through a
+    cycle) and yields either every (start, node, distance) or one summary row
+    per start.
     """
-    e = _materialize(arcs(edges))
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        fs, base = pafs.FileSystem.from_uri(arc_folder)
+        table = pq.read_table(base, filesystem=fs, columns=["src", "dst"])
+        src = table.column("src").to_numpy(zero_copy_only=False)
+        dst = table.column("dst").to_numpy(zero_copy_only=False)
+        names, ids = np.unique(np.concatenate([src, dst]), return_inverse=True)
+        n = len(names)
+        s_ids, d_ids = ids[: len(src)], ids[len(src):]
+        adjacency = d_ids[np.argsort(s_ids, kind="stable")]
+        indptr = np.zeros(n + 1, dtype=np.int64)
+        np.cumsum(np.bincount(s_ids, minlength=n), out=indptr[1:])
+        level = np.zeros(n, dtype=np.int32)
+
+        def levels_from(s):
+            frontier = np.array([s], dtype=np.int64)
+            depth = 0
+            out = []
+            while frontier.size:
+                lo = indptr[frontier]
+                counts = indptr[frontier + 1] - lo
+                total = int(counts.sum())
+                if total == 0:
+                    break
+                offsets = np.repeat(lo - (np.cumsum(counts) - counts), counts) + np.arange(total)
+                reached = adjacency[offsets]
+                fresh = np.unique(reached[level[reached] == 0])
+                if fresh.size == 0:
+                    break
+                depth += 1
+                level[fresh] = depth
+                out.append(fresh)
+                frontier = fresh
+            for fresh in out:
+                level[fresh] = 0
+            return out
+
+        pending, pending_rows = [], 0
+        for batch in batches:
+            for start in batch["start"]:
+                pos = int(np.searchsorted(names, start))
+                found = levels_from(pos) if pos < n and names[pos] == start else []
+                if summary:
+                    size = int(sum(len(f) for f in found))
+                    pending.append((start, size, len(found) if found else None))
+                    pending_rows += 1
+                else:
+                    for d, fresh in enumerate(found, start=1):
+                        pending.append(
+                            pd.DataFrame({"start": start, "node": names[fresh], "distance": np.int32(d)})
+                        )
+                        pending_rows += len(fresh)
+                if pending_rows >= 500_000:
+                    yield _frame(pending, summary)
+                    pending, pending_rows = [], 0
+        if pending:
+            yield _frame(pending, summary)
+
+    return run
+
+
+def _frame(pending, summary: bool):
+    import pandas as pd
+
+    if summary:
+        frame = pd.DataFrame(pending, columns=["start", "n_downstream", "max_distance"])
+        frame["max_distance"] = frame["max_distance"].astype("Int32")
+        return frame
+    return pd.concat(pending, ignore_index=True)
+
+
+def _search_in_tasks(arc_folder: str, e: DataFrame, starts: DataFrame | None, summary: bool) -> DataFrame:
+    """Run the searches from every start with out-arcs, spread over the session's task slots."""
+    first = e.select(F.col("src").alias("start")).distinct()
+    if starts is not None:
+        first = first.join(starts.select(F.col("node").alias("start")).distinct(), "start", "left_semi")
+    slots = max(1, e.sparkSession.sparkContext.defaultParallelism * 2)
+    schema = (
+        "start string, n_downstream bigint, max_distance int"
+        if summary
+        else "start string, node string, distance int"
+    )
+    return first.repartition(slots).mapInPandas(_searches(arc_folder, summary), schema)
+
+
+def _search_in_rounds(e: DataFrame, starts: DataFrame | None) -> DataFrame:
+    """(start, node, distance) by join rounds: frontier join arcs, anti-join what is known."""
     first = e.select(F.col("src").alias("start"), F.col("dst").alias("node"))
     if starts is not None:
         first = first.join(starts.select(F.col("node").alias("start")).distinct(), "start", "left_semi")
@@ -63,24 +182,49 @@ def reachable(edges: DataFrame, starts: DataFrame | None = None) -> DataFrame:
     return known
 
 
-def upstream_closure(edges: DataFrame) -> DataFrame:
+def _limit(task_arcs_limit: int | None) -> int:
+    return TASK_ARCS_LIMIT if task_arcs_limit is None else task_arcs_limit
+
+
+def reachable(edges: DataFrame, starts: DataFrame | None = None, task_arcs_limit: int | None = None) -> DataFrame:
+    """(start, node, distance): ``node`` is reached from ``start`` by >= 1 edges, ``distance`` fewest.
+
+    ``starts`` (column ``node``) limits the start nodes; all nodes by default.
+    A node reaches itself only through a cycle, at its shortest cycle length.
+    ``task_arcs_limit`` overrides ``TASK_ARCS_LIMIT`` (0 forces join rounds).
+    """
+    path, e, n_arcs = _written_arcs(edges)
+    if n_arcs <= _limit(task_arcs_limit):
+        return _search_in_tasks(path, e, starts, summary=False)
+    return _search_in_rounds(e, starts)
+
+
+def upstream_closure(edges: DataFrame, task_arcs_limit: int | None = None) -> DataFrame:
     """Every (table_name, ancestor, distance) with a directed path ancestor -> table_name."""
-    return reachable(edges).select(
+    return reachable(edges, task_arcs_limit=task_arcs_limit).select(
         F.col("node").alias("table_name"), F.col("start").alias("ancestor"), F.col("distance").cast("int")
     )
 
 
-def downstream_impact(edges: DataFrame) -> DataFrame:
-    """Per node: how many nodes depend on it transitively and the furthest one's distance."""
-    per_start = reachable(edges).groupBy("start").agg(
-        F.count(F.lit(1)).alias("n_downstream"), F.max("distance").alias("max_distance")
-    )
+def downstream_impact(edges: DataFrame, task_arcs_limit: int | None = None) -> DataFrame:
+    """Per node: how many nodes depend on it transitively and the furthest one's distance.
+
+    With a bounded arc list each search summarises itself, so the pair set is
+    never built; otherwise the pairs from the join rounds are aggregated.
+    """
+    path, e, n_arcs = _written_arcs(edges)
+    if n_arcs <= _limit(task_arcs_limit):
+        per_start = _search_in_tasks(path, e, None, summary=True)
+    else:
+        per_start = _search_in_rounds(e, None).groupBy("start").agg(
+            F.count(F.lit(1)).alias("n_downstream"), F.max("distance").alias("max_distance")
+        )
     all_nodes = nodes(edges)
     return (
         all_nodes.join(per_start, all_nodes["node"] == per_start["start"], "left")
         .select(
             F.col("node").alias("table_name"),
-            F.coalesce("n_downstream", F.lit(0)).alias("n_downstream"),
+            F.coalesce("n_downstream", F.lit(0)).cast("bigint").alias("n_downstream"),
             F.col("max_distance").cast("int").alias("max_distance"),
         )
     )

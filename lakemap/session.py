@@ -65,6 +65,13 @@ def run_id() -> str:
     return f"{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"
 
 
+def write_scratch(df: DataFrame) -> str:
+    """Write ``df`` as Parquet to a new folder below the shared checkpoint folder; return it."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/lakemap-{run_id()}"
+    df.write.parquet(path)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
@@ -73,7 +80,4 @@ def materialize(df: DataFrame) -> DataFrame:
     rounds grows with the number of rounds, and a lost executor only redoes
     the current round.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/lakemap-{run_id()}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df))

@@ -27,9 +27,14 @@ EDGES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def edges(spark):
-    return spark.createDataFrame(EDGES, "Source string, Target string")
+@pytest.fixture(scope="module", params=["in_tasks", "join_rounds"])
+def edges(spark, request):
+    """The graph, traversed once by in-task searches and once by join rounds."""
+    limit = graph.TASK_ARCS_LIMIT if request.param == "in_tasks" else 0
+    saved = graph.TASK_ARCS_LIMIT
+    graph.TASK_ARCS_LIMIT = limit
+    yield spark.createDataFrame(EDGES, "Source string, Target string")
+    graph.TASK_ARCS_LIMIT = saved
 
 
 def test_upstream_closure(edges):
@@ -96,3 +101,25 @@ def test_layer_checks(edges, spark):
     assert nodes["bronze.customer"].in_catalog and not nodes["silver.a"].in_catalog
     dangling = {r.Source for r in graph.dangling_references(edges, mappings).collect()}
     assert "bronze.customer" not in dangling and "bronze.orders" in dangling
+
+
+def test_random_graph_matches_brute_force(spark):
+    """A denser made-up graph with many cycles: both traversal plans agree with plain BFS."""
+    import random
+
+    rng = random.Random(7)
+    names = [f"t{i}" for i in range(60)]
+    pairs = sorted({(rng.choice(names), rng.choice(names)) for _ in range(150)})
+    df = spark.createDataFrame(pairs, "Source string, Target string")
+    want = {}
+    for v in graphmodel.nodes(pairs):
+        dist = graphmodel.bfs(pairs, v)
+        want[v] = (len(dist), max(dist.values()) if dist else None)
+    for limit in (None, 0):
+        got = {
+            r.table_name: (r.n_downstream, r.max_distance)
+            for r in graph.downstream_impact(df, task_arcs_limit=limit).collect()
+        }
+        assert got == want
+        closure = {tuple(r) for r in graph.upstream_closure(df, task_arcs_limit=limit).collect()}
+        assert closure == graphmodel.closure(pairs)

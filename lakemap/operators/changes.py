@@ -143,13 +143,13 @@ def sequence_numbers(df: DataFrame, key: str, order: list[str], bucket: Column)
     )
 
 
-def edge_history(changes: DataFrame) -> DataFrame:
-    """Per path and edge, each maximal run of consecutive versions that yield the edge.
+def edge_runs(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Maximal runs of consecutive versions of a path that yield an edge.
 
-    valid_from is the run's first version time, valid_to the time of the
-    version after the run (null while the run reaches the latest version).
-    Runs are found with anti-joins against the neighbouring version, so no
-    group of versions is gathered in one place.
+    Returns (runs, versions): runs has path, Source, Target, first_seq and
+    last_seq; versions has path, seq, change_id and changed_at, one row per
+    de-duplicated change.  Runs are found with anti-joins against the
+    neighbouring version, so no group of versions is gathered in one place.
     """
     versions = sequence_numbers(
         dedup_changes(changes).select("path", "layer", "file_name", "op", "sql_text", "changed_at", "change_id"),
@@ -157,7 +157,6 @@ def edge_history(changes: DataFrame) -> DataFrame:
         ["changed_at", "change_id"],
         F.date_trunc("hour", "changed_at"),
     )
-    times = versions.select("path", "seq", "changed_at")
     readable = versions.where((F.col("op") == "upsert") & text.is_script_file("file_name")).withColumn(
         "name", text.script_name("file_name")
     )
@@ -177,7 +176,17 @@ def edge_history(changes: DataFrame) -> DataFrame:
     run = Window.partitionBy(*key).orderBy("seq")
     starts = starts.select(*key, F.col("seq").alias("first_seq"), F.row_number().over(run).alias("k"))
     ends = ends.select(*key, F.col("seq").alias("last_seq"), F.row_number().over(run).alias("k"))
-    runs = starts.join(ends, [*key, "k"])
+    runs = starts.join(ends, [*key, "k"]).drop("k")
+    return runs, versions.select("path", "seq", "change_id", "changed_at")
+
+
+def edge_history(changes: DataFrame) -> DataFrame:
+    """Per path and edge, each maximal run of consecutive versions that yield the edge.
+
+    valid_from is the run's first version time, valid_to the time of the
+    version after the run (null while the run reaches the latest version).
+    """
+    runs, times = edge_runs(changes)
     first_time = times.select("path", F.col("seq").alias("first_seq"), F.col("changed_at").alias("valid_from"))
     next_time = times.select("path", (F.col("seq") - 1).alias("last_seq"), F.col("changed_at").alias("valid_to"))
     return (
@@ -187,6 +196,44 @@ def edge_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def edge_events(changes: DataFrame) -> DataFrame:
+    """Per change: the edges it added to or removed from its script file's lineage.
+
+    An edge is added by the first version of each run that yields it and
+    removed by the version right after the run.  Columns: change_id, path,
+    changed_at, Source, Target, action ('added' or 'removed').
+    """
+    runs, versions = edge_runs(changes)
+    key = ["path", "Source", "Target"]
+    added = runs.select(*key, F.col("first_seq").alias("seq"), F.lit("added").alias("action"))
+    removed = runs.select(*key, (F.col("last_seq") + 1).alias("seq"), F.lit("removed").alias("action"))
+    return (
+        added.unionByName(removed)
+        .join(versions, ["path", "seq"])
+        .select("change_id", "path", "changed_at", "Source", "Target", "action")
+    )
+
+
+def change_impact(events: DataFrame, impact: DataFrame) -> DataFrame:
+    """Edge events with the number of tables each one affects in a lineage.
+
+    ``impact`` is a per-table downstream count (table_name, n_downstream); an
+    edge affects its target and every table downstream of it, so
+    ``n_affected`` is one plus the target's count (a target outside the
+    lineage affects itself alone).
+    """
+    counts = impact.select(F.col("table_name").alias("Target"), "n_downstream")
+    return events.join(counts, "Target", "left").select(
+        "change_id",
+        "path",
+        "changed_at",
+        "Source",
+        "Target",
+        "action",
+        (F.coalesce(F.col("n_downstream"), F.lit(0)) + 1).cast("bigint").alias("n_affected"),
+    )
+
+
 def edge_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Edges in exactly one of two edge lists: change 'added' (only after) or 'removed'."""
     a = before.select("Source", "Target", F.lit(True).alias("in_before"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemap.operators import changes, lineage
+from lakemap.operators import changes, graph, lineage
 from lakemap.session import tables_output
 from lakemap.sources.sinks import replace_table, rewrite_partitions, table_exists
 from lakemap.sources.tables import read_table
@@ -71,6 +71,18 @@ def edge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.edge_history(change_feed(spark, tables_dir))
 
 
+def lineage_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each change's added and removed edges, with how many tables each one affects.
+
+    The count is taken on the lineage of the feed's current scripts: the
+    edge's target plus every table downstream of it.  Reviewers can sort
+    changes by what they can break.
+    """
+    feed = change_feed(spark, tables_dir)
+    current = lineage.table_lineage(changes.scripts_of_state(changes.current_scripts(feed)))
+    return changes.change_impact(changes.edge_events(feed), graph.downstream_impact(current))
+
+
 def edges_at(spark: SparkSession, tables_dir: str, at: str) -> DataFrame:
     """The lake's edge list as the change feed had it at time ``at``."""
     state = changes.state_at(change_feed(spark, tables_dir), at)

@@ -92,3 +92,45 @@ def test_edge_diff(spark):
     a = spark.createDataFrame([("x", "y"), ("y", "z")], "Source string, Target string")
     b = spark.createDataFrame([("y", "z"), ("z", "w")], "Source string, Target string")
     assert {tuple(r) for r in changes.edge_diff(a, b).collect()} == {("x", "y", "removed"), ("z", "w", "added")}
+
+
+# The edge set each kept change leaves its path with, in version order per path.
+VERSION_EDGES = {
+    "/p/Gold/k.sql": [
+        (1, {("silver.a", "gold.k")}),
+        (2, {("silver.a", "gold.k"), ("silver.b", "gold.k")}),
+        (4, {("silver.b", "gold.k")}),
+        (5, set()),
+        (6, {("silver.a", "gold.k")}),
+    ],
+    "/p/Silver/s.sql": [(8, {("bronze.y", "silver.s")}), (7, {("bronze.x", "silver.s")})],
+    "/p/Silver/gone.sql": [(9, {("bronze.x", "silver.gone")}), (10, set())],
+}
+
+
+def test_edge_events_match_consecutive_diffs(feed):
+    want = set()
+    for path, versions in VERSION_EDGES.items():
+        before = set()
+        for cid, after in versions:
+            want |= {(cid, path, s, t, "added") for s, t in after - before}
+            want |= {(cid, path, s, t, "removed") for s, t in before - after}
+            before = after
+    got = {(r.change_id, r.path, r.Source, r.Target, r.action) for r in changes.edge_events(feed).collect()}
+    assert got == want
+
+
+def test_change_impact_counts_target_and_downstream(feed, spark):
+    from lakemap.operators import graph
+
+    lineage = spark.createDataFrame(
+        [("silver.a", "gold.k"), ("gold.k", "gold.z"), ("gold.z", "gold.w"), ("bronze.x", "silver.s")],
+        "Source string, Target string",
+    )
+    rows = changes.change_impact(changes.edge_events(feed), graph.downstream_impact(lineage)).collect()
+    affected = {(r.change_id, r.Target): r.n_affected for r in rows}
+    assert affected[(1, "gold.k")] == 3
+    assert affected[(7, "silver.s")] == 1
+    assert affected[(10, "silver.gone")] == 1
+    # Five events for k.sql, three for s.sql (change 7 removes one edge and adds one), two for gone.sql.
+    assert len(rows) == 10

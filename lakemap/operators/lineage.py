@@ -150,3 +150,39 @@ def edges_from_stages(bronze_sources_df: DataFrame, silver_df: DataFrame, gold_d
         (silver_df, "tables_from", "SilverTableName"),
         (gold_df, "tables_from", "GoldTableName"),
     )
+
+
+# An identifier in lower-cased script text: a letter or '_' then letters, digits, '_' or '$'.
+IDENTIFIER = r"[a-z_][a-z0-9_$]*"
+
+
+def script_words(scripts: DataFrame) -> DataFrame:
+    """Distinct (Target, word): identifiers in the cleaned text of the scripts producing Target."""
+    target = F.lower(F.concat(F.col("layer"), F.lit("."), F.col("name")))
+    words = F.array_distinct(F.regexp_extract_all(text.clean_text("sql_text"), F.lit(IDENTIFIER), 0))
+    return scripts.select(target.alias("Target"), F.explode(words).alias("word")).distinct()
+
+
+def column_candidates(scripts: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per silver or gold edge, the source table's columns whose names its target's scripts mention.
+
+    A first cut at column-level lineage with the same text rules as the
+    table edges: a column is a candidate when its leaf name (the last part of
+    a dotted path) is an identifier of any script producing the edge's
+    target.  Bronze edges are left out, since their source is a database,
+    not a table.  Both joins are equi-joins on short strings: edges with the
+    source table's columns, then with the target's distinct words.
+    """
+    upper = scripts.where(F.col("layer").isin("silver", "gold"))
+    edges = edge_rows(upper).distinct()
+    columns = inventory.select(
+        F.col("TableMapping").alias("Source"),
+        "ColumnName",
+        F.element_at(F.split("ColumnName", r"\."), -1).alias("word"),
+    )
+    return (
+        edges.join(columns, "Source")
+        .join(script_words(upper), ["Target", "word"])
+        .select("Source", "Target", "ColumnName")
+        .distinct()
+    )

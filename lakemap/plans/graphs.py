@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemap.operators import catalog, graph
+from lakemap.operators import catalog, graph, lineage
 from lakemap.plans import catalog as catalog_jobs
+from lakemap.plans.inputs import lake_script_files
 from lakemap.plans.lineage import edges
 from lakemap.session import checkpoint_dir
 
@@ -96,3 +97,9 @@ def unused_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lineage_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every edge with the column counts of its two tables."""
     return graph.lineage_with_catalog(edges(spark, tables_dir), catalog_jobs.inventory(spark, tables_dir))
+
+
+def column_lineage_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per silver and gold edge, the source table's catalog columns named in the target's scripts."""
+    scripts = lake_script_files(spark, tables_dir, ("silver", "gold"))
+    return lineage.column_candidates(scripts, catalog_jobs.inventory(spark, tables_dir))

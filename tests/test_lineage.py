@@ -115,3 +115,53 @@ def test_flagship_plan_has_no_python_and_one_exchange(spark, tiny):
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("Exchange") == 1
     assert "PushedFilters" in plan or "FileScan" in plan
+
+
+def test_column_candidates_match_brute_force(spark):
+    import re
+
+    scripts = spark.createDataFrame(
+        [
+            ("silver", "Sales.sql", "/s/Sales.sql", "SELECT o.Amount, c.city /* c.Email */ FROM bronze.orders o JOIN bronze.customer c"),
+            ("silver", "Sales.sql", "/s/Sales.sql", "SELECT o.Amount, c.city /* c.Email */ FROM bronze.orders o JOIN bronze.customer c"),
+            ("silver", "Sales.sql", "/t/Sales.sql", "SELECT status -- total\nFROM bronze.orders"),
+            ("gold", "Kpi.sql", "/g/Kpi.sql", "SELECT amount FROM silver.sales"),
+            ("gold", "Empty.sql", "/g/Empty.sql", None),
+            ("bronze", "Orders.sql", "/b/Orders.sql", "SELECT amount FROM erp.orders"),
+        ],
+        "layer string, file_name string, path string, sql_text string",
+    )
+    inventory_rows = [
+        ("bronze.orders", "amount"),
+        ("bronze.orders", "status"),
+        ("bronze.orders", "total"),
+        ("bronze.customer", "email"),
+        ("bronze.customer", "address.city"),
+        ("silver.sales", "amount"),
+        ("silver.sales", "margin"),
+        ("erp.orders", "amount"),
+    ]
+    inventory = spark.createDataFrame(inventory_rows, "TableMapping string, ColumnName string")
+
+    def words(sql):
+        cleaned = re.sub(r"(--|#)[^\n]*", "", re.sub(r"(?s)/\*.*?\*/", "", sql).lower())
+        return set(re.findall(r"[a-z_][a-z0-9_$]*", cleaned))
+
+    upper = [r for r in scripts.collect() if r.layer in ("silver", "gold") and r.sql_text]
+    by_target = {}
+    for r in upper:
+        by_target.setdefault(f"{r.layer}.{r.file_name[:-4]}".lower(), set()).update(words(r.sql_text))
+    edges = {tuple(e) for e in lineage.table_lineage(lake_scripts(scripts).where("layer != 'bronze'")).collect()}
+    want = {
+        (s, t, c)
+        for s, t in edges
+        for table, c in inventory_rows
+        if table == s and c.split(".")[-1] in by_target.get(t, set())
+    }
+    got = {tuple(r) for r in lineage.column_candidates(lake_scripts(scripts), inventory).collect()}
+    assert got == want
+    assert ("bronze.orders", "silver.sales", "status") in got
+    assert ("bronze.customer", "silver.sales", "address.city") in got
+    assert ("bronze.customer", "silver.sales", "email") not in got
+    assert ("bronze.orders", "silver.sales", "total") not in got
+    assert not any(t == "bronze.orders" for _, t, _ in got)

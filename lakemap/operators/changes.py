@@ -234,6 +234,34 @@ def change_impact(events: DataFrame, impact: DataFrame) -> DataFrame:
     )
 
 
+def owner_summary(changes: DataFrame) -> DataFrame:
+    """Per author: changes, distinct paths, layers touched, and edges added and removed.
+
+    Changes are counted once however often they were delivered; a missing
+    author is its own group.  Every count is a partial aggregation before the
+    shuffle, so a prolific author costs one row per task, not one task.
+    """
+    kept = dedup_changes(changes)
+    per_author = kept.groupBy("author").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_distinct("path").alias("n_paths"),
+        F.array_sort(F.collect_set("layer")).alias("layers"),
+    )
+    authors = kept.select("change_id", "author")
+    events = edge_events(changes).join(authors, "change_id").groupBy("author").agg(
+        F.sum(F.when(F.col("action") == "added", 1).otherwise(0)).alias("edges_added"),
+        F.sum(F.when(F.col("action") == "removed", 1).otherwise(0)).alias("edges_removed"),
+    )
+    return per_author.join(events, per_author["author"].eqNullSafe(events["author"]), "left").select(
+        per_author["author"],
+        "n_changes",
+        "n_paths",
+        "layers",
+        F.coalesce("edges_added", F.lit(0)).cast("bigint").alias("edges_added"),
+        F.coalesce("edges_removed", F.lit(0)).cast("bigint").alias("edges_removed"),
+    )
+
+
 def edge_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Edges in exactly one of two edge lists: change 'added' (only after) or 'removed'."""
     a = before.select("Source", "Target", F.lit(True).alias("in_before"))

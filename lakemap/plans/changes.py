@@ -83,6 +83,11 @@ def lineage_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.change_impact(changes.edge_events(feed), graph.downstream_impact(current))
 
 
+def script_owner_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who changes the lake's scripts: per author, changes, paths, layers and edges touched."""
+    return changes.owner_summary(change_feed(spark, tables_dir))
+
+
 def edges_at(spark: SparkSession, tables_dir: str, at: str) -> DataFrame:
     """The lake's edge list as the change feed had it at time ``at``."""
     state = changes.state_at(change_feed(spark, tables_dir), at)

@@ -134,3 +134,13 @@ def test_change_impact_counts_target_and_downstream(feed, spark):
     assert affected[(10, "silver.gone")] == 1
     # Five events for k.sql, three for s.sql (change 7 removes one edge and adds one), two for gone.sql.
     assert len(rows) == 10
+
+
+def test_owner_summary(feed):
+    rows = {r.author: r for r in changes.owner_summary(feed).collect()}
+    assert set(rows) == {"ann", None}
+    ann, anon = rows["ann"], rows[None]
+    assert (ann.n_changes, ann.n_paths, ann.layers, ann.edges_added, ann.edges_removed) == (1, 1, ["gold"], 1, 0)
+    # The other eight kept changes have no author; change 3 is a redelivery of change 2.
+    assert (anon.n_changes, anon.n_paths, anon.layers) == (8, 3, ["gold", "silver"])
+    assert (anon.edges_added, anon.edges_removed) == (5, 4)

@@ -152,6 +152,23 @@ def edges_from_stages(bronze_sources_df: DataFrame, silver_df: DataFrame, gold_d
     )
 
 
+def stage_consistency(stage_edges: DataFrame, stored_edges: DataFrame) -> DataFrame:
+    """Edges found in only one of two edge lists, as after a partial rerun.
+
+    Columns: Source, Target, in_stages, in_lineage (exactly one is true).
+    Both sides are distinct edge lists of short strings, so the full outer
+    join shuffles little and nothing is gathered in one task.
+    """
+    a = stage_edges.select(*EDGE_COLUMNS).distinct().withColumn("in_stages", F.lit(True))
+    b = stored_edges.select(*EDGE_COLUMNS).distinct().withColumn("in_lineage", F.lit(True))
+    both = a.join(b, list(EDGE_COLUMNS), "full_outer")
+    return both.where(F.col("in_stages").isNull() | F.col("in_lineage").isNull()).select(
+        *EDGE_COLUMNS,
+        F.coalesce("in_stages", F.lit(False)).alias("in_stages"),
+        F.coalesce("in_lineage", F.lit(False)).alias("in_lineage"),
+    )
+
+
 # An identifier in lower-cased script text: a letter or '_' then letters, digits, '_' or '$'.
 IDENTIFIER = r"[a-z_][a-z0-9_$]*"
 

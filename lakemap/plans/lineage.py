@@ -72,6 +72,21 @@ def lineage_from_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_table(result, root, "dl_table_lineage")
 
 
+def stage_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges that the stored stage tables and the stored ``dl_table_lineage`` disagree on.
+
+    After a partial rerun (a stage rewritten, the edge list not, or the other
+    way round) this lists what each side misses; after a full run it is empty.
+    """
+    root = tables_output(spark, tables_dir)
+    stages = lineage.edges_from_stages(
+        read_stored(spark, root, "bronze_sources"),
+        read_stored(spark, root, "silver_tables"),
+        read_stored(spark, root, "gold_tables"),
+    )
+    return lineage.stage_consistency(stages, read_stored(spark, root, "dl_table_lineage"))
+
+
 # DuckDB SQL for the distinct edge list (view ``scripts``).
 TABLE_LINEAGE_SQL = f"WITH {LAKE_REFS_CTES_SQL}, {EDGES_CTE_SQL} SELECT Source, Target FROM edges"
 

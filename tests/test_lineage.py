@@ -165,3 +165,16 @@ def test_column_candidates_match_brute_force(spark):
     assert ("bronze.customer", "silver.sales", "email") not in got
     assert ("bronze.orders", "silver.sales", "total") not in got
     assert not any(t == "bronze.orders" for _, t, _ in got)
+
+
+def test_stage_consistency_reports_each_side_missing(spark):
+    stages = spark.createDataFrame(
+        [("erp", "bronze.orders"), ("bronze.orders", "silver.sales"), ("bronze.orders", "silver.sales")],
+        "Source string, Target string",
+    )
+    stored = spark.createDataFrame(
+        [("erp", "bronze.orders"), ("silver.sales", "gold.kpi")], "Source string, Target string"
+    )
+    got = {tuple(r) for r in lineage.stage_consistency(stages, stored).collect()}
+    assert got == {("bronze.orders", "silver.sales", True, False), ("silver.sales", "gold.kpi", False, True)}
+    assert lineage.stage_consistency(stored, stored).count() == 0

@@ -7,11 +7,11 @@ hashes meet.  Lines that lack the same word number are all one word apart from
 each other, and from the line that is the variant itself, so each needs only
 the earliest of them; no pairs within a group are listed.
 
-Most lines have no such partner.  Lines one word apart share their first or
-their second half, so only lines with a half that occurs again are varied.
+Most lines have no such partner.  Lines one word apart agree in their first or
+in their last words, so only lines that share either with another are varied.
 
-Everything is built-in DataFrame functions; a document's text moves twice, once
-to look at the lines in question and once to drop lines.
+Everything is built-in DataFrame functions.  Texts only move if they hold lines
+in question or lines to drop; a filter of fixed size tells most others apart.
 """
 
 from __future__ import annotations
@@ -21,31 +21,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemap.llm.sift import sieve, with_partner_chance
 from lakemap.session import materialize
 
 MIN_WORDS = 5  # shorter lines recur in any text and stay
 
 
-def words_of(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(line, r"\s+", " ")), " ")
-
-
 def _half_hashes(words: Column) -> Column:
-    """Hashes of the first and last ``j`` words, for half the number of words rounded down and up."""
+    """Hashes of the first and of the last words, as many as the power of two that is a quarter to half of them.
+
+    A line one word longer may take twice as many; it then also enters what
+    the shorter line takes.
+    """
     n = F.size(words)
-    halves = []
-    for j in (F.floor(n / 2).cast("int"), F.ceil(n / 2).cast("int")):
-        halves += [F.xxhash64(F.lit(0), F.slice(words, 1, j)), F.xxhash64(F.lit(1), F.slice(words, n - j + 1, j))]
-    return F.array_distinct(F.array(*halves))
+
+    def ends(count: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(0), F.slice(words, 1, count)), F.xxhash64(F.lit(1), F.slice(words, n - count + 1, count))]
+
+    taken = F.call_function("shiftleft", F.lit(1), (F.floor(F.log2(n)) - 1).cast("int"))
+    half_of_it = F.greatest(F.shiftright(taken, 1), F.lit(1))
+    return F.when(n == 2 * taken, F.array(*ends(taken), *ends(half_of_it))).otherwise(F.array(*ends(taken)))
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: its place (key, text_hash, line number), words and hash."""
+    """Every line of at least ``min_words`` words: key, text_hash, line number, words and their hash."""
     return (
         rows.select("key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "says"))
-        .withColumn("words", words_of(F.col("says")))
+        # exploding a single value has it computed once, not in every expression that uses it
+        .select("key", "text_hash", "line", F.explode(F.array(F.array_remove(F.split("says", " "), ""))).alias("words"))
         .where(F.size("words") >= min_words)
-        .select(F.struct("key", "text_hash", "line").alias("place"), "words", F.xxhash64("words").alias("line_hash"))
+        .withColumn("line_hash", F.xxhash64("words"))
     )
 
 
@@ -116,6 +121,23 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fetched(rows: DataFrame, asked: DataFrame, min_words: int) -> DataFrame:
+    """(line_hash, place, words) of the lines ``asked`` for by hash and place."""
+    documents = (
+        asked.groupBy("place.key", "place.text_hash")
+        .agg(F.collect_set("place.line").alias("asked_lines"))
+        .withColumnsRenamed({"key": "asked_key", "text_hash": "asked_hash"})
+    )
+    sifted = with_partner_chance(rows, sieve(documents, "asked_key", "asked_hash"), "key", "text_hash").where("maybe")
+    same = F.col("key").eqNullSafe(F.col("asked_key")) & (F.col("text_hash") == F.col("asked_hash"))
+    return (
+        _lines(sifted.join(documents, same), min_words)
+        .select("line_hash", F.struct("key", "text_hash", "line").alias("place"), "words")
+        .join(asked.select("line_hash", "place"), ["line_hash", "place"])
+        .dropDuplicates(["line_hash"])
+    )
+
+
 def drop_repeated_lines(
     documents: DataFrame,
     key: str = "doc_id",
@@ -128,7 +150,7 @@ def drop_repeated_lines(
     Columns named in ``carry`` come along in a struct ``carried``.
 
     Lines are in order of document key, then line number.  A line goes if an
-    earlier line equals it, white space aside, or is one word apart; so the
+    earlier line has the same words, parted by spaces, or is one word apart; so the
     earliest of a chain of such lines stays.  Lines of fewer than
     ``min_words`` words always stay.  A null text is empty and has one line; a
     null key comes first; rows repeated whole are one document and keep the
@@ -139,38 +161,42 @@ def drop_repeated_lines(
         F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), *carried
     ).withColumn("text_hash", F.xxhash64("text"))
     rows = with_all.select("key", "text", "text_hash")
-    said = materialize(_lines(rows, min_words).select("place", "line_hash", _half_hashes(F.col("words")).alias("halves")))
-    distinct = said.groupBy("line_hash").agg(
-        F.min("place").alias("place"), F.min("halves").alias("halves"), F.count(F.lit(1)).alias("times")
+    place = F.struct("key", "text_hash", "line").alias("place")
+    said = materialize(
+        _lines(rows, min_words).select("key", "text_hash", "line", "line_hash", _half_hashes(F.col("words")).alias("halves"))
     )
-    halves = materialize(distinct).select("line_hash", "place", "times", F.explode("halves").alias("half"))
-    again = halves.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    asked = halves.join(again, "half").select("line_hash", "place").distinct()
-    by_document = (
-        asked.groupBy("place.key", "place.text_hash")
-        .agg(F.collect_set("place.line").alias("asked"))
-        .withColumnsRenamed({"key": "asked_key", "text_hash": "asked_hash"})
+    halves = said.select("line_hash", F.explode("halves").alias("half"))
+    shared = (
+        halves.groupBy("half")
+        .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"))
+        .where("least < most")
+        .select("half")
     )
-    same_document = F.col("key").eqNullSafe(F.col("asked_key")) & (F.col("text_hash") == F.col("asked_hash"))
-    in_question = (
-        _lines(rows.join(by_document, same_document), min_words).join(asked.select("line_hash", "place"), ["line_hash", "place"])
-        .dropDuplicates(["line_hash"])
+    asked = halves.join(shared, "half").select("line_hash").distinct().withColumn("asked", F.lit(True))
+    copied = said.groupBy("line_hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    marked = materialize(
+        said.select("line_hash", place).join(copied.join(asked, "line_hash", "full"), "line_hash")
+    )
+    firsts = materialize(
+        marked.groupBy("line_hash").agg(F.min("place").alias("place"), F.first("asked").alias("asked"))
     )
-    near = _near_lines(materialize(in_question)).withColumn("near", F.lit(True))
-    repeated = halves.where("times > 1").select("line_hash", F.col("place").alias("first")).distinct()
-    removed = (
-        said.select("line_hash", "place")
-        .join(repeated.join(near, "line_hash", "full"), "line_hash")
+    near = _near_lines(materialize(_fetched(rows, firsts.where("asked"), min_words))).withColumn("near", F.lit(True))
+    removed = materialize(
+        marked.select("line_hash", "place")
+        .join(firsts.select("line_hash", F.col("place").alias("first")), "line_hash")
+        .join(near, "line_hash", "left")
         .where(F.coalesce("near", F.lit(False)) | (F.col("place") != F.col("first")))
         .groupBy("place.key", "place.text_hash")
         .agg(F.collect_set("place.line").alias("gone"))
         .withColumnsRenamed({"key": "gone_key", "text_hash": "gone_hash"})
     )
+    sifted = with_partner_chance(with_all, sieve(removed, "gone_key", "gone_hash"), "key", "text_hash")
+    same = F.col("key").eqNullSafe(F.col("gone_key")) & (F.col("text_hash") == F.col("gone_hash"))
+    changed = sifted.where("maybe").join(removed, same, "left").drop("gone_key", "gone_hash")
+    untouched = sifted.where("not maybe").withColumn("gone", F.lit(None).cast("array<int>"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("gone", i))
-    return with_all.join(
-        removed, F.col("key").eqNullSafe(F.col("gone_key")) & (F.col("text_hash") == F.col("gone_hash")), "left"
-    ).select(
+    return changed.unionByName(untouched).select(
         F.col("key").alias(key),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),

@@ -55,7 +55,7 @@ def _lines(rows: DataFrame, min_words: int) -> DataFrame:
 
 
 def _variants(lines: DataFrame) -> DataFrame:
-    """(variant, lacks, line_hash, place): each line's hash without its word number ``lacks``; 0 is the whole line.
+    """(variant, lacks, line_hash): each line's hash without its word number ``lacks``; 0 is the whole line.
 
     A sequence's hash is the exclusive or of hashes of its words with their
     numbers.  Behind a missing word the numbers fall by one, so running totals
@@ -63,16 +63,14 @@ def _variants(lines: DataFrame) -> DataFrame:
     """
     line = Window.partitionBy("line_hash")
     so_far = line.orderBy("number")
-    numbered = lines.select("line_hash", "place", F.posexplode("words").alias("number", "word")).select(
+    numbered = lines.select("line_hash", F.posexplode("words").alias("number", "word")).select(
         "line_hash",
-        "place",
         "number",
         F.xxhash64("number", "word").alias("here"),
         F.xxhash64(F.col("number") - 1, "word").alias("moved"),
     )
     totals = numbered.select(
         "line_hash",
-        "place",
         "number",
         F.bit_xor("here").over(line).alias("whole"),
         F.bit_xor("here").over(so_far).bitwiseXOR(F.col("here")).alias("before"),
@@ -81,7 +79,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     each = F.struct(F.col("before").bitwiseXOR(F.col("behind")).alias("variant"), (F.col("number") + 1).alias("lacks"))
     whole = F.struct(F.col("whole").alias("variant"), F.lit(0).alias("lacks"))
     entries = F.when(F.col("number") == 0, F.array(whole, each)).otherwise(F.array(each))
-    return totals.select("line_hash", "place", F.inline(entries))
+    return totals.select("line_hash", F.inline(entries))
 
 
 def _without(words: Column, number: Column) -> Column:
@@ -92,7 +90,14 @@ def _without(words: Column, number: Column) -> Column:
 
 def _near_lines(lines: DataFrame) -> DataFrame:
     """line_hash of each of ``lines`` (line_hash, place, words) that is one word apart from an earlier one."""
-    variants = materialize(_variants(lines))
+    every = materialize(_variants(lines))
+    met = (
+        every.groupBy("variant")
+        .agg(F.min("line_hash").alias("least"), F.max("line_hash").alias("most"))
+        .where("least < most")
+        .select("variant")
+    )
+    variants = materialize(every.join(met, "variant").join(lines.select("line_hash", "place"), "line_hash"))
     lacking = (
         variants.where("lacks > 0")
         .groupBy("variant", "lacks")

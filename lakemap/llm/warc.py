@@ -74,12 +74,12 @@ def write_archives(
 
     A null html is an empty payload, a null url leaves the header out, a null
     key gives an id without a number and is never an original that others
-    name.  Rows repeated whole stay separate responses or revisits, as their
+    name; a null time is the start of 1970.  Rows repeated whole stay separate responses or revisits, as their
     key tells.  Other columns are not read.
     """
     when = captured_at if captured_at is not None else F.current_timestamp()
     rows = _with_originals(
-        pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), when.alias("at")),
+        pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), F.coalesce(when, F.timestamp_seconds(F.lit(0))).alias("at")),
         shared_bytes,
     )
     revisit = F.col("original").isNotNull() & ~F.col("id").eqNullSafe(F.col("original"))

@@ -332,21 +332,70 @@ def cycle_core(edges: DataFrame) -> DataFrame:
         core = kept
 
 
+def _reached_by_least(e: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that reaches each node of arcs ``e``, itself included."""
+    labels = _materialize(
+        e.select(F.col("src").alias("node")).union(e.select(F.col("dst"))).distinct().withColumn("label", F.col("node"))
+    )
+    while True:
+        offers = (
+            e.join(labels, e["src"] == labels["node"]).groupBy(e["dst"].alias("node")).agg(F.min("label").alias("offer"))
+        )
+        new = _materialize(
+            labels.join(offers, "node", "left").select(
+                "node",
+                F.least("label", F.coalesce("offer", "label")).alias("label"),
+                (F.coalesce("offer", "label") < F.col("label")).alias("moved"),
+            )
+        )
+        labels = new.select("node", "label")
+        if new.where("moved").isEmpty():
+            return labels
+
+
+def _reaching_own_label(e: DataFrame, labels: DataFrame) -> DataFrame:
+    """The (node, label) rows whose node reaches its label, walking back within one label."""
+    ends = labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label"))
+    inside = _materialize(
+        e.join(labels.withColumnRenamed("node", "src"), "src")
+        .join(ends, "dst")
+        .where(F.col("label") == F.col("dst_label"))
+        .select("src", "dst", "label")
+    )
+    frontier = _materialize(labels.where(F.col("node") == F.col("label")))
+    members = frontier
+    while True:
+        step = inside.join(frontier.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node"), "label")
+        frontier = _materialize(step.distinct().join(members.select("node"), "node", "left_anti"))
+        if frontier.isEmpty():
+            return _materialize(members)
+        members = members.unionByName(frontier)
+
+
 def cycles(edges: DataFrame) -> DataFrame:
     """Strongly connected components with a cycle: table_name, component (smallest name), size.
 
-    Two nodes share a component when each reaches the other; a node is on a
-    cycle when it reaches itself.  Reachability is computed only on the
-    trimmed core, so tables that merely feed or consume cycles cost nothing.
+    Every node takes the smallest node that reaches it as its label; the nodes
+    that reach their own label form its component.  Components found are taken
+    out and the rest is labelled again.  State is one row per node of the
+    trimmed core, whatever the size of the cycles.
     """
-    pairs = reachable(cycle_core(edges)).select("start", "node")
-    back = pairs.select(F.col("node").alias("start"), F.col("start").alias("node"))
-    mutual = pairs.join(back, ["start", "node"])
-    comp = mutual.groupBy("start").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
-    on_cycle = pairs.where(F.col("start") == F.col("node")).select("start")
-    return comp.join(on_cycle, "start", "left_semi").select(
-        F.col("start").alias("table_name"), "component", "size"
-    )
+    found = edges.sparkSession.createDataFrame([], "table_name string, component string, size bigint")
+    left = cycle_core(edges)
+    while not left.isEmpty():
+        e = _materialize(arcs(left))
+        members = _reaching_own_label(e, _reached_by_least(e))
+        loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("label"), F.lit(True).alias("loop"))
+        sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size")).join(loops, "label", "left")
+        found = found.unionByName(
+            members.join(sizes.where((F.col("size") > 1) | F.col("loop")), "label").select(
+                F.col("node").alias("table_name"), F.col("label").alias("component"), "size"
+            )
+        )
+        gone = members.select("node")
+        rest = e.join(gone, e["src"] == gone["node"], "left_anti").join(gone, e["dst"] == gone["node"], "left_anti")
+        left = cycle_core(rest.select(F.col("src").alias("Source"), F.col("dst").alias("Target")))
+    return found
 
 
 def pagerank(
@@ -364,6 +413,8 @@ def pagerank(
     """
     all_nodes = _materialize(nodes(edges))
     n = all_nodes.count()
+    if not n:
+        return all_nodes.select(F.col("node").alias("table_name"), F.lit(0.0).alias("rank"))
     base = 1.0 / n
     e = arcs(edges)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -394,6 +445,8 @@ def pagerank(
         x = nxt
         if done:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_rounds * steps} steps")
     roots_x = all_nodes.join(fed, "node", "left_anti").select("node", F.lit(base).alias("x"))
     full = x.unionByName(roots_x)
     total = full.agg(F.sum("x")).first()[0]

@@ -63,7 +63,8 @@ def scan_audit(scripts: DataFrame) -> DataFrame:
 
 def refs_per_script_stats(scripts: DataFrame) -> DataFrame:
     """Per layer: scripts, scripts without references, mean and largest reference count."""
-    n = F.coalesce(F.size(text.extract_refs("sql_text")), F.lit(0))
+    refs = text.extract_refs("sql_text")
+    n = F.when(refs.isNull(), 0).otherwise(F.size(refs))
     per_script = scripts.select("layer", "script_id", n.alias("n")).dropDuplicates(["script_id"])
     return per_script.groupBy("layer").agg(
         F.count(F.lit(1)).alias("n_scripts"),
@@ -193,7 +194,7 @@ def approx_distinct_refs(scripts: DataFrame, rsd: float = 0.005) -> DataFrame:
     Repeated listings cannot change a distinct count, so none are removed.
     """
     return (
-        scripts.select("layer", F.explode(text.extract_refs("sql_text")).alias("ref"))
+        scripts.select("layer", F.explode_outer(text.extract_refs("sql_text")).alias("ref"))
         .groupBy("layer")
         .agg(F.approx_count_distinct("ref", rsd).cast("double").alias("approx_refs"))
     )

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A string literal, a block comment or a line comment, whichever starts first.
-NOISE = r"(?s)'(?:[^']|'')*'|/\*.*?\*/|--[^\n\r]*|#[^\n\r]*"
+# A string literal (a doubled quote reads as two literals side by side), a block comment or a line comment, whichever starts first.
+NOISE = r"(?s)'[^']*+'|/\*.*?\*/|--[^\n\r]*|#[^\n\r]*"
 # FROM inside function calls: EXTRACT(x FROM ..), TRIM(.. FROM ..), SUBSTRING(.. FROM ..).
 CALL_FROM = r"\b(extract|trim|substring|position|overlay)\s*\(([^()]*?)\bfrom\b"
-IDENT = r"[a-z_][a-z0-9_$]*(?:\.[a-z_][a-z0-9_$]*)*"
+IDENT = r"[\p{L}_][\p{L}\p{M}\p{N}_$]*(?:\.[\p{L}_][\p{L}\p{M}\p{N}_$]*)*"
 # Words that end a table item instead of being its alias.
 STOP = (
     "join|where|on|using|left|right|inner|outer|full|cross|natural|group|order|union|intersect|except|limit"

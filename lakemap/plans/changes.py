@@ -11,8 +11,8 @@ from lakemap.sources.sinks import replace_table, rewrite_partitions, table_exist
 from lakemap.sources.tables import read_table
 
 # Points in time compared by the lineage diff job.
-DIFF_FROM = "2025-10-01 00:00:00"
-DIFF_TO = "2026-04-01 00:00:00"
+DIFF_FROM = "2025-10-01 00:00:00+00:00"
+DIFF_TO = "2026-04-01 00:00:00+00:00"
 
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -54,10 +55,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def tables_output(spark: SparkSession, tables_dir: str) -> str:
     """Folder for the stored tables that jobs over ``tables_dir`` replace.
 
-    Outputs of different input folders stay apart, named by the input folder.
+    Outputs of different input folders stay apart: the name ends in a hash of
+    the whole input path, as folders in different places may be called alike.
     """
-    name = os.path.basename(os.path.normpath(tables_dir)) or "lake"
-    return f"{output_root(spark)}/lakemap/{name}"
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    name = os.path.basename(place.rstrip("/")) or "lake"
+    return f"{output_root(spark)}/lakemap/{name}-{hashlib.sha256(place.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def run_id() -> str:

@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from lakemap.session import run_id
 
 
+# The file beside a table's version folders that names the current one.
+POINTER = "_current"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -39,6 +43,7 @@ def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
         spark.sql(f"REFRESH TABLE {quoted}")
     else:
         spark.sql(f"CREATE TABLE {quoted} USING parquet LOCATION '{path}'")
+    _set_current(spark, path)
     return spark.read.parquet(path)
 
 
@@ -57,19 +62,24 @@ def replace_tables(spark: SparkSession, root: str, frames: dict[str, DataFrame])
     return {name: point_table(spark, name, path) for name, path in paths.items()}
 
 
-def write_layer_json(scripts: DataFrame, path: str) -> None:
-    """Write each layer's script dictionary as JSON, partitioned by layer.
+def write_layer_json(scripts: DataFrame, path: str) -> str:
+    """Write each layer's script dictionary as JSON, partitioned by layer; return the new version folder.
+
+    Every export has a folder of its own below ``path``, so a layer that is
+    gone from the lake is not in it.
 
     Each line is one script: ``{"<name>": [path, sql_text, ref_1, ...]}``,
     encoded once.  Input columns: layer, name, path, sql_text, refs.
     """
     payload = F.concat(F.array(F.col("path"), F.col("sql_text")), F.coalesce(F.col("refs"), F.array()))
+    version = f"{path.rstrip('/')}/v_{run_id()}"
     (
         scripts.select("layer", F.to_json(F.create_map(F.col("name"), payload)).alias("value"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("layer")
-        .text(path)
+        .text(version)
     )
+    return version
 
 
 def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partition_col: str) -> None:
@@ -99,24 +109,30 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest completely written version folder of stored table ``name``, if any."""
-    fs, hpath = _fs_path(spark, f"{root.rstrip('/')}/{name}")
-    if not fs.exists(hpath):
+def _set_current(spark: SparkSession, path: str) -> None:
+    """Make the version folder ``path`` the one that :func:`read_stored` reads."""
+    root, version = path.rsplit("/", 1)
+    fs, pointer = _fs_path(spark, f"{root}/{POINTER}")
+    out = fs.create(pointer, True)
+    out.writeBytes(version)
+    out.close()
+
+
+def current_version(spark: SparkSession, root: str, name: str) -> str | None:
+    """The version folder that stored table ``name`` was last switched to, if any."""
+    folder = f"{root.rstrip('/')}/{name}"
+    fs, pointer = _fs_path(spark, f"{folder}/{POINTER}")
+    if not fs.exists(pointer):
         return None
-    done = [
-        st.getPath().toString()
-        for st in fs.listStatus(hpath)
-        if st.isDirectory()
-        and st.getPath().getName().startswith("v_")
-        and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    ]
-    return max(done) if done else None
+    stream = fs.open(pointer)
+    version = stream.readLine()
+    stream.close()
+    return f"{folder}/{version}"
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the current version of stored table ``name``; fail when it was never written."""
-    path = latest_version(spark, root, name)
+    path = current_version(spark, root, name)
     if path is None:
-        raise FileNotFoundError(f"stored table {name!r} has no complete version under {root}")
+        raise FileNotFoundError(f"stored table {name!r} was never stored under {root}")
     return spark.read.parquet(path)

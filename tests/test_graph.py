@@ -123,3 +123,11 @@ def test_random_graph_matches_brute_force(spark):
         assert got == want
         closure = {tuple(r) for r in graph.upstream_closure(df, task_arcs_limit=limit).collect()}
         assert closure == graphmodel.closure(pairs)
+    components = {r.table_name: (r.component, r.size) for r in graph.cycles(df).collect()}
+    assert components == graphmodel.sccs_with_cycle(pairs)
+
+
+def test_no_edges_give_no_ranks_and_no_cycles(spark):
+    none = spark.createDataFrame([], "Source string, Target string")
+    assert graph.pagerank(none).count() == 0
+    assert graph.cycles(none).count() == 0

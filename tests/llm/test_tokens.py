@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from lakemap.llm.bpe import decode, encode, merge_word
+from lakemap.llm.bpe import Merges, decode, encode, merge_words
 from lakemap.llm.chat import escape, format_conversations, read_back, read_turns, render, unescape
 from lakemap.llm.packing import Limits, pack
 from lakemap.llm.tokenizing import load_encoding, load_ranks, token_ids
@@ -17,7 +17,7 @@ from lakemap.llm.tokenizing import load_encoding, load_ranks, token_ids
 TEXTS = [
     None, "", " ", "a", "it's 's  \x1c q", "é\u0000 日本語 👍🏽", "\t a\r\n\n b  c ", "ab" * 3000, " " * 999 + "x",
     "Numbers 12345 and_marks!!", "many words " * 2000,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,13 +48,14 @@ def test_ids_equal_those_of_the_public_libraries(spark, folder):
 def test_merges_take_the_leftmost_least_rank(folder):
     ranks = load_ranks(f"{folder}/byte_bpe_50k.tiktoken")
     dice = random.Random(6)
-    for _ in range(300):
-        word = bytes(dice.choice(b"aaenrst ") for _ in range(dice.randrange(1, 40)))
+    words = [bytes(dice.choice(b"aaenrst ") for _ in range(dice.randrange(1, 40))) for _ in range(300)]
+    merged = dict(merge_words(words, Merges(ranks)))
+    for index, word in enumerate(words):
         parts = [word[i : i + 1] for i in range(len(word))]
         while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
             at = min(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        assert merge_word(word, ranks) == [ranks[part] for part in parts]
+        assert merged[index] == b"".join(ranks[part].to_bytes(4, "little") for part in parts)
 
 
 def _examples(spark, sizes):

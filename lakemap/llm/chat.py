@@ -26,7 +26,7 @@ TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 CONTROL = (
     TURN, SAYS, END, "<|endoftext|>", "<|im_start|>", "<|im_end|>", "<s>", "</s>",
     "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-)
+)
 _MARKS = re.compile("|".join(rf"{re.escape(m[0])}(?=\\*{re.escape(m[1:])})" for m in CONTROL))
 _ESCAPED = re.compile("|".join(rf"{re.escape(m[0])}\\(?=\\*{re.escape(m[1:])})" for m in CONTROL))
 _TURNS = re.compile(f"{re.escape(TURN)}(.*?){re.escape(SAYS)}(.*?){re.escape(END)}", re.DOTALL)
@@ -108,7 +108,7 @@ def format_conversations(
             "conv_id": conv, "block": block, "formatted": text, "ids": encoding.ids,
             "loss_start": [a for a, _ in runs], "loss_end": [b for _, b in runs],
             "loss_text": [text[offsets[a, 0] : offsets[b - 1, 1]] if b > a else "" for a, b in runs],
-        }
+        }
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conv, block, turns, size = None, 0, [], 0

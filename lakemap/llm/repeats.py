@@ -196,7 +196,7 @@ def find_repeats(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
             F.substring("body", F.col("at.start") + 1, F.col("at.size") + F.lit(length - 1)).alias("bytes"),
         )
         .dropDuplicates(["anchor", "content"])
-    )
+    )
     repeats = (
         _sorted_repeats(with_bytes.where(F.col("contents") <= crowd), length)
         .unionByName(_counted_repeats(with_bytes.where(F.col("contents") > crowd), length))

@@ -214,7 +214,7 @@ def _compare(rows: DataFrame, texts: DataFrame, similarity: float, words: int) -
             "tree", "prefix", F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high"),
             "text_hash", "block", "runs", "prefixes",
         )
-    )
+    )
     task = ["tree", "prefix", "low", "high"]
 
     def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:

@@ -196,6 +196,30 @@ def edge_history(changes: DataFrame) -> DataFrame:
     )
 
 
+def edge_lifetimes(history: DataFrame) -> DataFrame:
+    """Per pair of layers: how many edges ended, how many are open, and how long the ended ones lived.
+
+    ``history`` has the columns of :func:`edge_history`.  Lifetimes are whole
+    seconds; the quantiles are exact and null where no edge ended.  Each task
+    sends one count per distinct lifetime, however many edges share it.
+    """
+    lived = F.expr("(unix_micros(valid_to) - unix_micros(valid_from)) div 1000000")
+    return (
+        history.select(
+            F.coalesce(text.node_layer("Source"), F.lit("other")).alias("source_layer"),
+            F.coalesce(text.node_layer("Target"), F.lit("other")).alias("target_layer"),
+            lived.alias("seconds"),
+        )
+        .groupBy("source_layer", "target_layer")
+        .agg(
+            F.count("seconds").alias("n_ended"),
+            F.count_if(F.col("seconds").isNull()).alias("n_open"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)").cast("bigint").alias("median_seconds"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY seconds)").cast("bigint").alias("p95_seconds"),
+        )
+    )
+
+
 def edge_events(changes: DataFrame) -> DataFrame:
     """Per change: the edges it added to or removed from its script file's lineage.
 

@@ -71,6 +71,11 @@ def edge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.edge_history(change_feed(spark, tables_dir))
 
 
+def edge_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long edges between each pair of layers live, to spot churning dependencies."""
+    return changes.edge_lifetimes(edge_history(spark, tables_dir))
+
+
 def lineage_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each change's added and removed edges, with how many tables each one affects.
 

@@ -79,6 +79,18 @@ def test_edge_history_runs(feed):
     assert len(rows) == 6
 
 
+def test_edge_lifetimes(spark):
+    lives = [(0, end) for end in range(1, 21)] + [(5, 5), (7, None)]
+    rows = [("p", "bronze.a", "silver.b", ts(a), None if b is None else ts(b)) for a, b in lives]
+    rows.append(("q", "erp", "bronze.a", ts(3), None))
+    history = spark.createDataFrame(rows, "path string, Source string, Target string, valid_from timestamp, valid_to timestamp")
+    unit = int((ts(1) - ts(0)).total_seconds())
+    assert {tuple(r) for r in changes.edge_lifetimes(history).collect()} == {
+        ("bronze", "silver", 21, 1, 10 * unit, 19 * unit),
+        ("other", "bronze", 0, 1, None, None),
+    }
+
+
 def test_sequence_numbers_across_buckets(spark):
     from pyspark.sql import functions as F
 

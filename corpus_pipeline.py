@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lakemap.llm import lines, packing, quality, repeats, similar, tokenizing
 from lakemap.session import materialize
 
+PASSAGE_BYTES = 152  # 51 words of two letters and the spaces between them
+
 
 def _with_text(rows: DataFrame, text: Column, columns: list[str]) -> DataFrame:
     """The documents' own columns again, with a new text and its number of characters."""
@@ -51,8 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without byte strings of 400 that occur elsewhere; characters cut in half go as well."""
-    cleaned = repeats.remove_repeats(docs, carry=_others(docs))
+    """Texts without passages of over 50 words, or 400 bytes, that occur elsewhere; characters cut in half go as well."""
+    cleaned = repeats.remove_repeats(docs, length=PASSAGE_BYTES, min_words=51, carry=_others(docs))
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     return _with_text(cleaned, text, docs.columns)
 

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemap.llm.sift import sieve, with_partner_chance
 from lakemap.session import materialize
 
 GRAM = 64  # bytes of an anchor
@@ -179,7 +180,8 @@ def find_repeats(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
         long_rows.mapInPandas(cut, f"key {kind}, text_hash long, anchor long, content long, start int, size int")
     )
     again = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    runs = materialize(runs.join(again, "anchor"))
+    likely = with_partner_chance(runs, sieve(again, "anchor"), "anchor").where("maybe").drop("maybe")
+    runs = materialize(likely.join(again, "anchor"))
     spans = materialize(
         runs.groupBy("anchor", "content").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "text_hash", "start", "size")).alias("at")
@@ -218,6 +220,8 @@ def remove_repeats(
     length: int = 400,
     crowd: int = CROWD,
     carry: Sequence[str] = (),
+    min_words: int = 0,
+    enough_bytes: int = 400,
 ) -> DataFrame:
     """Every document without the bytes of repeated strings: rows (key, n_bytes, removed, kept).
 
@@ -226,6 +230,8 @@ def remove_repeats(
     input, so all copies of a passage go.  A null text is empty; texts shorter
     than ``length`` stay; rows repeated whole are copies of each other; a null
     key is a key.  Columns named in ``carry`` come along in a struct ``carried``.
+    Runs of fewer than ``min_words`` words stay unless they have ``enough_bytes``,
+    as text without spaces is a single word.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
@@ -247,6 +253,8 @@ def remove_repeats(
                     removed[-1] = (removed[-1][0], max(end, removed[-1][1]))
                 else:
                     removed.append((first, end))
+            if min_words:
+                removed = [(a, b) for a, b in removed if b - a >= enough_bytes or len(body[a:b].split()) >= min_words]
             edges = [0, *(edge for run in removed for edge in run), len(body)]
             done.append((removed, b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(done, columns=["removed", "kept"])

@@ -47,9 +47,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies, once."""
-    classes = similar.similar_documents(docs)
-    return _only(docs, classes.where(F.col("class_id").eqNullSafe(F.col("doc_id")))).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each class of near copies, once; texts that share an id are apart."""
+    return similar.one_of_each_class(docs)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

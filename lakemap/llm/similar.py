@@ -136,6 +136,37 @@ def similar_documents(
     document, and names its class only if no other is in it.  Other columns
     are not read.
     """
+    signed, grouped = _classes(documents, key, text, similarity, words)
+    names = grouped.groupBy("component").agg(F.min("first").alias("class_id"))
+    return (
+        signed.select("key", "text_hash")
+        .join(grouped.join(names, "component"), "text_hash")
+        .select(F.col("key").alias(key), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    )
+
+
+def one_of_each_class(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8, words: int = 5
+) -> DataFrame:
+    """One document of each class of :func:`similar_documents`, with all its columns: the one with the smallest key.
+
+    Documents are told apart by key and text, so different texts that share a
+    key, or have none, are judged one by one.
+    """
+    _, grouped = _classes(documents, key, text, similarity, words)
+    chosen = grouped.groupBy("component").agg(
+        F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_hash")).alias("chosen")
+    )
+    chosen = chosen.select(F.col("chosen.first").alias("chosen_key"), F.col("chosen.text_hash").alias("chosen_hash"))
+    text_hash = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    same = F.col(key).eqNullSafe(F.col("chosen_key")) & (F.col("chosen_hash") == text_hash)
+    return documents.join(chosen, same).dropDuplicates([key, "chosen_hash"]).select(*documents.columns)
+
+
+def _classes(
+    documents: DataFrame, key: str, text: str, similarity: float, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's (key, text_hash), and every text's (text_hash, first, n_copies, n_links, component)."""
     length = prefix_length(similarity)
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")
@@ -164,12 +195,7 @@ def similar_documents(
     grouped = texts.drop("prefixes").join(linked, "text_hash", "left").withColumn(
         "component", F.coalesce("component", "text_hash")
     )
-    names = grouped.groupBy("component").agg(F.min("first").alias("class_id"))
-    return (
-        signed.select("key", "text_hash")
-        .join(grouped.join(names, "component"), "text_hash")
-        .select(F.col("key").alias(key), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    )
+    return signed, grouped
 
 
 def _compare(rows: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:

@@ -27,3 +27,14 @@ def test_shared_passages_of_over_50_words_go(spark):
         assert shared[i // 2] not in left[i]
         assert left[i].startswith(own[i][0][:-1]) and left[i].endswith(own[i][1][1:])
     assert [left[4], left[5]] == [rows[4][1], rows[5][1]]
+
+
+def test_only_true_copies_go_where_ids_are_missing_or_shared(spark):
+    dice = random.Random(2)
+    texts = [_words(dice, 60) for _ in range(7)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3])]
+    rows += [(8, texts[4]), (9, f"{texts[4]} more"), (None, texts[4]), (7, texts[5]), (3, texts[5]), (None, texts[6])]
+    kept = corpus_pipeline.drop_near_copies(spark, _documents(spark, rows), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[5]), (0, texts[6])]
+    )

@@ -36,9 +36,9 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that read like those labelled as good; all of an id stay or go together."""
-    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
-    return _only(docs, quality.resample(docs, good))
+    """Documents that read like those labelled as good, not toxic; all of an id stay or go together."""
+    good, toxic = quality.good_and_toxic(spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return _only(docs, quality.resample(docs, good, unwanted_ids=toxic))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

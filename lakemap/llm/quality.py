@@ -6,12 +6,17 @@ the target model makes it.  Adding Gumbel noise to the weights and keeping the
 largest ``k`` draws ``k`` documents without replacement in proportion to their
 weights.  Weights add up over a document, so the noise only decides between
 documents that are nearly alike.
+
+A few words can make a long document unwanted, such as insults, and would drown
+in that sum.  So words that are much more common among documents known to be
+unwanted are weighed apart, once each, and enough of them outweigh the rest.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,16 +31,22 @@ LABELLED_SAMPLE = 20_000  # target documents that the target model is counted on
 EVIDENCE = 5.0  # a document is only unlike the target if the raw model is e^5 times likelier to make it
 TOLERANCE = 0.15  # what an n-gram may be less likely in the target on average, as languages and topics mix anew
 PRIOR = 10.0  # what every bucket's count starts from
+SURPRISE = 4.0  # standard deviations by which a word is in more unwanted documents than chance has it, to tell them
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 
 
 def ngram_buckets(text: str, buckets: int = BUCKETS) -> np.ndarray:
+    """The buckets of a text's words, see :func:`buckets_of`."""
+    return buckets_of(_WORDS.findall(text), buckets)
+
+
+def buckets_of(found: list[str], buckets: int = BUCKETS) -> np.ndarray:
     """The bucket of every word and word pair; runs of marks count as words, the case of letters matters.
 
     Bucket 0 counts words that equal one of the two before them, so that
     stuttering text shows whatever its words are.
     """
-    words = np.array([zlib.crc32(w.encode("utf-8")) for w in _WORDS.findall(text)], dtype=np.uint64)
+    words = np.array([zlib.crc32(w.encode("utf-8")) for w in found], dtype=np.uint64)
     pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
     mixed = np.concatenate([words, pairs]) * np.uint64(0xD6E8FEB86659FD93)
     repeats = np.count_nonzero(words[1:] == words[:-1]) + np.count_nonzero(words[2:] == words[:-2])
@@ -70,15 +81,59 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + PRIOR) / (expected + PRIOR)) + TOLERANCE
 
 
-def weigh(documents: DataFrame, ratios: np.ndarray, key: str) -> DataFrame:
-    """(key, log_weight, n_grams) of each document (columns key and ``text``)."""
+def good_and_toxic(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ids of documents labelled as good and not toxic, and of those labelled as toxic."""
+    toxic = F.coalesce(F.col("toxic"), F.lit(0)) == 1
+    return labels.where((F.col("quality") == 1) & ~toxic).select("doc_id"), labels.where(toxic).select("doc_id")
+
+
+def telling_words(unwanted: DataFrame, target: DataFrame) -> dict[str, float]:
+    """Lower-case words that tell unwanted texts from target texts, with the logarithm of how much commoner they are there."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                seen.update({w.lower() for w in _WORDS.findall(text)} | {""})  # the empty word counts the texts
+        yield pd.DataFrame({"word": pd.Series(list(seen.keys()), dtype=object), "n": list(seen.values())})
+
+    counted = [
+        texts.mapInPandas(count, "word string, n long").select("word", bad.alias("bad"), (F.col("n") - bad).alias("good"))
+        for texts, bad in ((unwanted, F.col("n")), (target, F.lit(0)))
+    ]
+    words = materialize(
+        counted[0].unionByName(counted[1]).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    )
+    total = words.where("word = ''").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
+    if not total["bad"] or not total["good"]:
+        return {}
+    expected = (F.col("bad") + F.col("good")) * (total["bad"] / (total["bad"] + total["good"]))
+    ratio = F.log((F.col("bad") + 0.5) / (total["bad"] + 1.0)) - F.log((F.col("good") + 0.5) / (total["good"] + 1.0))
+    telling = words.where((F.col("word") != "") & (F.col("bad") - expected > SURPRISE * F.sqrt(expected + 1)))
+    return dict(telling.select("word", ratio).collect())
+
+
+def weigh(
+    documents: DataFrame, ratios: np.ndarray, key: str, telling: dict[str, float] | None = None, evidence: float = EVIDENCE
+) -> DataFrame:
+    """(key, log_weight, n_grams) of each document (columns key and ``text``).
+
+    A document whose ``telling`` words add up to more than ``evidence`` weighs
+    at most the negative of their sum.
+    """
+    against = telling or {}
+
+    def weight(words: list[str], buckets: np.ndarray) -> float:
+        likeness = float(ratios[buckets].sum())
+        unlike = sum(against[w] for w in against.keys() & {w.lower() for w in set(words)}) if against else 0.0
+        return min(likeness, -unlike) if unlike > evidence else likeness
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [ngram_buckets(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {key: batch[key], "log_weight": [float(ratios[f].sum()) for f in found], "n_grams": [len(f) for f in found]}
-            )
+            texts = [_WORDS.findall(text) for text in batch["text"]]
+            found = [buckets_of(words) for words in texts]
+            weights = [weight(words, f) for words, f in zip(texts, found)]
+            yield pd.DataFrame({key: batch[key], "log_weight": weights, "n_grams": [len(f) for f in found]})
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(key, "text").mapInPandas(score, f"`{key}` {kind}, log_weight double, n_grams long")
@@ -123,6 +178,7 @@ def resample(
     seed: int = 1,
     labelled: int = LABELLED_SAMPLE,
     evidence: float = EVIDENCE,
+    unwanted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Draw the ``k`` documents most like the target: rows (key, log_weight, n_grams, draw).
 
@@ -133,14 +189,24 @@ def resample(
     little, are not left out.  A null text is
     empty and weighs 0.  Rows of equal key and text are drawn alike.  Without
     any target every document weighs 0 and stays.  Other columns are not read.
+
+    ``unwanted_ids`` says which documents are known to be unwanted, however
+    well they read.  They are never drawn, and documents with the words that
+    tell them from the target hardly ever.
     """
     rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    chosen = target_ids.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(labelled)
-    target = bucket_counts(rows.join(F.broadcast(chosen), key, "left_semi").select("text"))
+
+    def known(ids: DataFrame) -> DataFrame:
+        chosen = ids.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(labelled)
+        return rows.join(F.broadcast(chosen), key, "left_semi").select("text")
+
+    target = bucket_counts(known(target_ids))
     ratios = log_ratios(target, bucket_counts(rows.select("text"))) if target.any() else np.zeros(BUCKETS)
     uniform = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scores = materialize(
-        weigh(rows, ratios, key).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
-    )
+    telling = telling_words(known(unwanted_ids), known(target_ids)) if unwanted_ids is not None else {}
+    weighed = weigh(rows, ratios, key, telling, evidence)
+    if unwanted_ids is not None:
+        weighed = weighed.join(unwanted_ids.select(key).distinct(), key, "left_anti")
+    scores = materialize(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
     size = scores.where(F.col("log_weight") >= -evidence).count() if k is None else k
     return largest(scores, "draw", size)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemap.llm.lines import drop_repeated_lines
-from lakemap.llm.quality import largest, resample
+from lakemap.llm.quality import good_and_toxic, largest, resample
 from lakemap.llm.repeats import remove_repeats, suffix_array
 from lakemap.llm.similar import prefix_length, similar_documents
 
@@ -152,6 +152,17 @@ def test_held_out_documents_are_told_apart(spark):
     assert resample(_documents(spark, rows), good.limit(0)).count() == len(rows)
 
 
+def test_documents_with_unwanted_words_go_however_well_they_read(spark):
+    dice = random.Random(6)
+    rows = [(i, " ".join(_words(dice, 200))) for i in range(400)]
+    insults = ["Blork", "snarg", "fump"]  # made up for the test
+    rows += [(1000 + i, " ".join(_words(dice, 100) + insults + _words(dice, 100))) for i in range(80)]
+    labels = [(i, 1, int(i >= 1000)) for i, _ in rows if i % 2 == 0]
+    good, toxic = good_and_toxic(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r["doc_id"] for r in resample(_documents(spark, rows), good, unwanted_ids=toxic).collect()}
+    assert kept == set(range(400))
+
+
 def test_largest_keeps_ties(spark):
     scores = spark.range(1000).select("id", (F.col("id") % 100).cast("double").alias("score"))
     assert largest(scores, "score", 25).count() == 30

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from lakemap.llm.sift import sieve, with_partner_chance
 from lakemap.session import materialize
 
-MIN_WORDS = 5  # shorter lines recur in any text and stay
+MIN_WORDS = 5  # in shorter lines one word makes all the difference, so only their exact repeats go
+# Thai and Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def _half_hashes(words: Column) -> Column:
@@ -44,12 +46,24 @@ def _half_hashes(words: Column) -> Column:
 
 
 def _lines(rows: DataFrame, min_words: int) -> DataFrame:
-    """Every line of at least ``min_words`` words: key, text_hash, line number, words and their hash."""
+    """Every line that is not blank: key, text_hash, line number, words, their hash, and whether it is long enough to vary.
+
+    Each character of a script without spaces is a word; as real words there
+    have about two, such lines need twice as many.
+    """
+    spaced = F.array_remove(F.split("says", " "), "")
+    parted = F.when(
+        F.octet_length("says") > F.char_length("says"), F.regexp_replace("says", UNSPACED, " $0 ")
+    ).otherwise(F.col("says"))
+    words = F.array_remove(F.split(parted, " "), "")
+    n = F.size("words")
     return (
         rows.select("key", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "says"))
+        .where(F.col("says").rlike(r"[^\s\p{Z}]"))
         # exploding a single value has it computed once, not in every expression that uses it
-        .select("key", "text_hash", "line", F.explode(F.array(F.array_remove(F.split("says", " "), ""))).alias("words"))
-        .where(F.size("words") >= min_words)
+        .select("key", "text_hash", "line", "says", F.explode(F.array(words)).alias("words"))
+        .withColumn("varies", (n >= 2 * min_words) | ((n >= min_words) & (F.size(spaced) >= min_words)))
+        .drop("says")
         .withColumn("line_hash", F.xxhash64("words"))
     )
 
@@ -157,7 +171,9 @@ def drop_repeated_lines(
     Lines are in order of document key, then line number.  A line goes if an
     earlier line has the same words, parted by spaces, or is one word apart; so the
     earliest of a chain of such lines stays.  Lines of fewer than
-    ``min_words`` words always stay.  A null text is empty and has one line; a
+    ``min_words`` words only go if an earlier line has the same words, and
+    blank lines stay.  In scripts without spaces every character is a word, and
+    ``min_words`` counts double.  A null text is empty and has one line; a
     null key comes first; rows repeated whole are one document and keep the
     same lines.
     """
@@ -168,7 +184,9 @@ def drop_repeated_lines(
     rows = with_all.select("key", "text", "text_hash")
     place = F.struct("key", "text_hash", "line").alias("place")
     said = materialize(
-        _lines(rows, min_words).select("key", "text_hash", "line", "line_hash", _half_hashes(F.col("words")).alias("halves"))
+        _lines(rows, min_words).select(
+            "key", "text_hash", "line", "line_hash", F.when(F.col("varies"), _half_hashes(F.col("words"))).alias("halves")
+        )
     )
     halves = said.select("line_hash", F.explode("halves").alias("half"))
     shared = (

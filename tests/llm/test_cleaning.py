@@ -89,10 +89,11 @@ def test_lines_said_earlier_go(spark):
         kept = []
         for line in (text or "").split("\n"):
             words = [w for w in line.split(" ") if w]
-            if len(words) < 5 or not any(_near(words, other) for other in earlier):
+            if not words or not any(
+                words == other or min(len(words), len(other)) >= 5 and _near(words, other) for other in earlier
+            ):
                 kept.append(line)
-            if len(words) >= 5:
-                earlier.append(words)
+            earlier.append(words)
         want[key] = "\n".join(kept)
     got = drop_repeated_lines(_documents(spark, rows), carry=["key", "place"])
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
@@ -100,6 +101,17 @@ def test_lines_said_earlier_go(spark):
     assert "Python" not in plan and "Pandas" not in plan and "Arrow" not in plan
 
 
+def test_short_and_unspaced_lines_go_if_said_earlier(spark):
+    long_line = "我们昨天在公园里看见了一只白色的猫"
+    rows = [
+        (1, f"Read more\n\n \t\n\r\n{long_line}\n第一章\nhttps://example.com/1"),
+        (2, f"Read more\n\n \t\n\r\n{long_line}\n第二章\nhttps://example.com/2"),
+        (3, f"Read less\n{long_line.replace('白', '黑')}\n第二章\nown"),
+    ]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(_documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\n \t\n\r\n第二章\nhttps://example.com/2", 3: "Read less\nown"}
+
+
 def test_similar_documents_equal_all_pairs(spark):
     dice = random.Random(4)
     rows = []

@@ -53,9 +53,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without passages of over 50 words, or 400 bytes, that occur elsewhere; characters cut in half go as well."""
-    cleaned = repeats.remove_repeats(docs, length=PASSAGE_BYTES, min_words=51, carry=_others(docs))
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(cleaned, text, docs.columns)
+    cleaned = repeats.remove_repeats(docs, length=PASSAGE_BYTES, min_words=51, carry=_others(docs), whole_characters=True)
+    return _with_text(cleaned, F.col("kept").cast("string"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -213,6 +213,13 @@ def find_repeats(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     )
 
 
+def _character_edge(body: bytes, at: int, step: int) -> int:
+    """The nearest place from ``at`` on, in steps of 1 or -1, that is not inside a UTF-8 character."""
+    while 0 < at < len(body) and body[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
 def remove_repeats(
     documents: DataFrame,
     key: str = "doc_id",
@@ -222,6 +229,7 @@ def remove_repeats(
     carry: Sequence[str] = (),
     min_words: int = 0,
     enough_bytes: int = 400,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Every document without the bytes of repeated strings: rows (key, n_bytes, removed, kept).
 
@@ -231,7 +239,8 @@ def remove_repeats(
     than ``length`` stay; rows repeated whole are copies of each other; a null
     key is a key.  Columns named in ``carry`` come along in a struct ``carried``.
     Runs of fewer than ``min_words`` words stay unless they have ``enough_bytes``,
-    as text without spaces is a single word.
+    as text without spaces is a single word.  With ``whole_characters`` a
+    character that a run cuts in half goes with it.
     """
     if length < GRAM:
         raise ValueError(f"length must be at least {GRAM}")
@@ -255,6 +264,8 @@ def remove_repeats(
                     removed.append((first, end))
             if min_words:
                 removed = [(a, b) for a, b in removed if b - a >= enough_bytes or len(body[a:b].split()) >= min_words]
+            if whole_characters:
+                removed = [(_character_edge(body, a, -1), _character_edge(body, b, 1)) for a, b in removed]
             edges = [0, *(edge for run in removed for edge in run), len(body)]
             done.append((removed, b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(done, columns=["removed", "kept"])

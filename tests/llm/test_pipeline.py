@@ -38,3 +38,11 @@ def test_only_true_copies_go_where_ids_are_missing_or_shared(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
         [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (3, texts[5]), (0, texts[6])]
     )
+
+
+def test_replacement_characters_stay_and_cut_characters_go(spark):
+    shared = _words(random.Random(3), 60)
+    # made up for the test: é and è share their first byte, so the repeat ends inside the second of each
+    rows = [(1, f"one \ufffd é{shared}é end"), (2, f"two è{shared}è \ufffd"), (3, "only \ufffd this")]
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_passages(spark, _documents(spark, rows), "").collect()}
+    assert left == {1: "one \ufffd é end", 2: "two è \ufffd", 3: "only \ufffd this"}

@@ -1,10 +1,10 @@
-"""Joins documents whose sets of word n-grams are alike, through a forest of MinHash prefixes.
+"""Joins documents whose sets of word n-grams are alike, through banded MinHash.
 
-Each text gets one short MinHash sequence per tree.  Texts that share a prefix
-of a tree stand below one node of its trie and are compared.  Long prefixes are
-precise but miss pairs, so the matched length is shortened, from the longest,
-until a pair at the threshold meets in at least one tree with the wanted
-probability; what met at a longer prefix is below the same node.
+Each text gets one short MinHash sequence per band, here called a tree, of which
+only the node at one depth is used.  Texts with equal sequences in a tree are
+compared.  Long sequences are precise but miss pairs, so their length, the same
+for all, is the longest at which a pair at the threshold meets in at least one
+tree with the wanted probability.
 
 The texts below a node are sorted together and compared exactly, as blocks of a
 matrix, with only counts and one link per text leaving the task: a group of a

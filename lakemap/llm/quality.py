@@ -32,6 +32,7 @@ EVIDENCE = 5.0  # a document is only unlike the target if the raw model is e^5 t
 TOLERANCE = 0.15  # what an n-gram may be less likely in the target on average, as languages and topics mix anew
 PRIOR = 10.0  # what every bucket's count starts from
 SURPRISE = 4.0  # standard deviations by which a word is in more unwanted documents than chance has it, to tell them
+COMMONER = 2.0  # a word only tells unwanted documents if it is e^2 times commoner there: slight leanings add up in long texts
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -109,7 +110,7 @@ def telling_words(unwanted: DataFrame, target: DataFrame) -> dict[str, float]:
         return {}
     expected = (F.col("bad") + F.col("good")) * (total["bad"] / (total["bad"] + total["good"]))
     ratio = F.log((F.col("bad") + 0.5) / (total["bad"] + 1.0)) - F.log((F.col("good") + 0.5) / (total["good"] + 1.0))
-    telling = words.where((F.col("word") != "") & (F.col("bad") - expected > SURPRISE * F.sqrt(expected + 1)))
+    telling = words.where((F.col("word") != "") & (ratio > COMMONER) & (F.col("bad") - expected > SURPRISE * F.sqrt(expected + 1)))
     return dict(telling.select("word", ratio).collect())
 
 

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemap.llm import bpe, chat, lines, neighbours, packing, quality, repeats, similar, tokenizing, topk, vectors, warc
+from lakemap.llm import (
+    bpe,
+    chat,
+    infill,
+    lines,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    similar,
+    tokenizing,
+    topk,
+    vectors,
+    warc,
+)
 from lakemap.session import checkpoint_dir, run_id
 
 
@@ -118,3 +132,44 @@ def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for reading like those labelled as good, and not like those labelled as toxic."""
     good, toxic = quality.good_and_toxic(_table(spark, tables_dir, "labels"))
     return quality.resample(_table(spark, tables_dir, "documents"), good, unwanted_ids=toxic)
+
+
+def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, and the text restored from it, as digests."""
+    made = infill.fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+# DuckDB SQL over a view ``documents`` that states what :func:`infill_examples` returns.
+INFILL_EXAMPLES_SQL = r"""
+WITH hashed AS (
+  SELECT doc_id, coalesce(text, '') AS text, length(coalesce(text, '')) AS n,
+         sha256('1:' || coalesce(doc_id::VARCHAR, '')) AS h
+  FROM documents),
+drawn AS (
+  SELECT *, ('0x' || h[1:8])::BIGINT % (n + 1) AS a, ('0x' || h[9:16])::BIGINT % (n + 1) AS b,
+         CASE WHEN text = '' OR contains(text, '<P>') OR contains(text, '<S>') OR contains(text, '<M>')
+                   OR ('0x' || h[17:24])::BIGINT % 100 >= 90 THEN 'plain'
+              WHEN ('0x' || h[25:32])::BIGINT % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+  FROM hashed),
+cut AS (
+  SELECT *, substr(text, 1, least(a, b)) AS prefix, substr(text, greatest(a, b) + 1) AS suffix,
+         substr(text, least(a, b) + 1, greatest(a, b) - least(a, b)) AS middle
+  FROM drawn)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN least(a, b) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN greatest(a, b) - least(a, b) END AS middle_chars,
+       sha256(CASE form WHEN 'plain' THEN text
+                        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+       sha256(text) AS restored_sha256
+FROM cut
+"""

@@ -11,6 +11,7 @@ from lakemap.llm import (
     bpe,
     chat,
     infill,
+    languages,
     lines,
     neighbours,
     packing,
@@ -173,3 +174,11 @@ SELECT doc_id, n, form,
        sha256(text) AS restored_sha256
 FROM cut
 """
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones; the others are held out."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    told = languages.identify_languages(documents, documents.where(~held_out))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

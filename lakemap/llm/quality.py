@@ -8,16 +8,16 @@ weights.  Weights add up over a document, so the noise only decides between
 documents that are nearly alike.
 
 A few words can make a long document unwanted, such as insults, and would drown
-in that sum.  So words that are much more common among documents known to be
-unwanted are weighed apart, once each, and enough of them outweigh the rest.
+in that sum.  So beginnings of words that are much more common in documents
+known to be unwanted are weighed apart, and enough of them outweigh the rest.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,9 @@ LABELLED_SAMPLE = 20_000  # target documents that the target model is counted on
 EVIDENCE = 5.0  # a document is only unlike the target if the raw model is e^5 times likelier to make it
 TOLERANCE = 0.15  # what an n-gram may be less likely in the target on average, as languages and topics mix anew
 PRIOR = 10.0  # what every bucket's count starts from
-SURPRISE = 4.0  # standard deviations by which a word is in more unwanted documents than chance has it, to tell them
+SURPRISE = 4.0  # standard deviations by which a word is more often in unwanted documents than chance has it, to tell them
 COMMONER = 2.0  # a word only tells unwanted documents if it is e^2 times commoner there: slight leanings add up in long texts
+STEM = range(4, 13)  # letters in the beginnings of words that are weighed like words, so that all forms of a word tell
 _WORDS = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -82,35 +83,66 @@ def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + PRIOR) / (expected + PRIOR)) + TOLERANCE
 
 
-def good_and_toxic(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ids of documents labelled as good and not toxic, and of those labelled as toxic."""
+@dataclass(frozen=True)
+class Known:
+    """What is known of some documents: frames with the ids of the good, the unwanted and all that aren't unwanted."""
+
+    good: DataFrame
+    unwanted: DataFrame
+    harmless: DataFrame
+
+
+def by_labels(labels: DataFrame) -> Known:
+    """From ``labels`` (doc_id, quality, toxic): good ones aren't toxic, toxic ones are unwanted however they read."""
     toxic = F.coalesce(F.col("toxic"), F.lit(0)) == 1
-    return labels.where((F.col("quality") == 1) & ~toxic).select("doc_id"), labels.where(toxic).select("doc_id")
+    harmless = labels.where(~toxic)
+    return Known(
+        harmless.where(F.col("quality") == 1).select("doc_id"), labels.where(toxic).select("doc_id"), harmless.select("doc_id")
+    )
 
 
-def telling_words(unwanted: DataFrame, target: DataFrame) -> dict[str, float]:
-    """Lower-case words that tell unwanted texts from target texts, with the logarithm of how much commoner they are there."""
+def beginnings(word: str) -> Iterator[str]:
+    """The word's beginnings of :data:`STEM` letters, or the word if it is shorter."""
+    return (word[:n] for n in range(min(len(word), STEM.start), min(len(word), STEM.stop - 1) + 1))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+
+def telling_beginnings(unwanted: DataFrame, harmless: DataFrame) -> dict[str, float]:
+    """Beginnings of lower-case words that tell unwanted texts from harmless ones, with the logarithm of how much commoner they are there.
+
+    Harmless texts that read badly count too, so that only what makes a text
+    unwanted tells, not what makes it bad.  A word counts once for each word it
+    follows: a text with many copies, near ones as well, says no more than one.
+    """
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                seen.update({w.lower() for w in _WORDS.findall(text)} | {""})  # the empty word counts the texts
-        yield pd.DataFrame({"word": pd.Series(list(seen.keys()), dtype=object), "n": list(seen.values())})
+            for start in range(0, len(batch), 256):
+                seen = set()
+                for text in batch["text"].iloc[start : start + 256]:
+                    words = _WORDS.findall(text.lower())
+                    seen.update(zip(words, ["", *words]))
+                pairs = pd.DataFrame(list(seen), columns=["word", "before"], dtype=object)
+                yield pairs.assign(before=[zlib.crc32(w.encode("utf-8")) for w in pairs["before"]])
 
     counted = [
-        texts.mapInPandas(count, "word string, n long").select("word", bad.alias("bad"), (F.col("n") - bad).alias("good"))
-        for texts, bad in ((unwanted, F.col("n")), (target, F.lit(0)))
+        texts.mapInPandas(follow, "word string, before long").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        for texts in (unwanted, harmless)
     ]
+    letters = F.sequence(F.least(F.char_length("word"), F.lit(STEM.start)), F.least(F.char_length("word"), F.lit(STEM.stop - 1)))
     words = materialize(
-        counted[0].unionByName(counted[1]).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+        counted[0]
+        .select("word", F.col("n").alias("bad"), F.lit(0).alias("good"))
+        .unionByName(counted[1].select("word", F.lit(0).alias("bad"), F.col("n").alias("good")))
+        .select(F.explode(F.transform(letters, lambda n: F.left("word", n))).alias("word"), "bad", "good")
+        .groupBy("word")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     )
-    total = words.where("word = ''").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
+    total = words.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
     if not total["bad"] or not total["good"]:
         return {}
     expected = (F.col("bad") + F.col("good")) * (total["bad"] / (total["bad"] + total["good"]))
     ratio = F.log((F.col("bad") + 0.5) / (total["bad"] + 1.0)) - F.log((F.col("good") + 0.5) / (total["good"] + 1.0))
-    telling = words.where((F.col("word") != "") & (ratio > COMMONER) & (F.col("bad") - expected > SURPRISE * F.sqrt(expected + 1)))
+    telling = words.where((ratio > COMMONER) & (F.col("bad") - expected > SURPRISE * F.sqrt(expected + 1)))
     return dict(telling.select("word", ratio).collect())
 
 
@@ -119,22 +151,27 @@ def weigh(
 ) -> DataFrame:
     """(key, log_weight, n_grams) of each document (columns key and ``text``).
 
-    A document whose ``telling`` words add up to more than ``evidence`` weighs
-    at most the negative of their sum.
+    Each word tells as much as the most ``telling`` of its beginnings.  A
+    document whose words add up to more than ``evidence`` weighs at most the
+    negative of their sum.
     """
     against = telling or {}
 
     def weight(words: list[str], buckets: np.ndarray) -> float:
         likeness = float(ratios[buckets].sum())
-        unlike = sum(against[w] for w in against.keys() & {w.lower() for w in set(words)}) if against else 0.0
+        different = {w.lower() for w in set(words)} if against else ()
+        unlike = sum(max(against.get(part, 0.0) for part in beginnings(word)) for word in different)
         return min(likeness, -unlike) if unlike > evidence else likeness
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [_WORDS.findall(text) for text in batch["text"]]
-            found = [buckets_of(words) for words in texts]
-            weights = [weight(words, f) for words, f in zip(texts, found)]
-            yield pd.DataFrame({key: batch[key], "log_weight": weights, "n_grams": [len(f) for f in found]})
+            weights, sizes = [], []
+            for text in batch["text"]:  # one at a time: the words of a whole batch would take far more room than its texts
+                words = _WORDS.findall(text)
+                found = buckets_of(words)
+                weights.append(weight(words, found))
+                sizes.append(len(found))
+            yield pd.DataFrame({key: batch[key], "log_weight": weights, "n_grams": sizes})
 
     kind = documents.schema[key].dataType.simpleString()
     return documents.select(key, "text").mapInPandas(score, f"`{key}` {kind}, log_weight double, n_grams long")
@@ -172,42 +209,37 @@ def largest(scores: DataFrame, column: str, k: int) -> DataFrame:
 
 def resample(
     documents: DataFrame,
-    target_ids: DataFrame,
+    known: Known,
     key: str = "doc_id",
     text: str = "text",
     k: int | None = None,
     seed: int = 1,
     labelled: int = LABELLED_SAMPLE,
     evidence: float = EVIDENCE,
-    unwanted_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Draw the ``k`` documents most like the target: rows (key, log_weight, n_grams, draw).
 
-    ``target_ids`` (column named as the key) says which documents are known to
-    be good; the ``labelled`` of them that come first in hash order are
-    counted.  Without ``k`` the sample has as many documents as have a weight
+    The target are the documents ``known`` to be good (ids in a column named as
+    the key); the ``labelled`` of them that come first in hash order are counted.  Without ``k`` the sample has as many documents as have a weight
     of at least ``-evidence``, so that short texts, whose few words prove
     little, are not left out.  A null text is
     empty and weighs 0.  Rows of equal key and text are drawn alike.  Without
     any target every document weighs 0 and stays.  Other columns are not read.
 
-    ``unwanted_ids`` says which documents are known to be unwanted, however
-    well they read.  They are never drawn, and documents with the words that
-    tell them from the target hardly ever.
+    Documents known to be unwanted are never drawn, however well they read, and
+    documents with the words that tell them from harmless ones hardly ever.
     """
     rows = documents.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    def known(ids: DataFrame) -> DataFrame:
+    def texts_of(ids: DataFrame) -> DataFrame:
         chosen = ids.select(key).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(labelled)
         return rows.join(F.broadcast(chosen), key, "left_semi").select("text")
 
-    target = bucket_counts(known(target_ids))
+    target = bucket_counts(texts_of(known.good))
     ratios = log_ratios(target, bucket_counts(rows.select("text"))) if target.any() else np.zeros(BUCKETS)
     uniform = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    telling = telling_words(known(unwanted_ids), known(target_ids)) if unwanted_ids is not None else {}
-    weighed = weigh(rows, ratios, key, telling, evidence)
-    if unwanted_ids is not None:
-        weighed = weighed.join(unwanted_ids.select(key).distinct(), key, "left_anti")
+    telling = telling_beginnings(texts_of(known.unwanted), texts_of(known.harmless))
+    weighed = weigh(rows, ratios, key, telling, evidence).join(known.unwanted.select(key).distinct(), key, "left_anti")
     scores = materialize(weighed.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
     size = scores.where(F.col("log_weight") >= -evidence).count() if k is None else k
     return largest(scores, "draw", size)

@@ -131,8 +131,8 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents drawn for reading like those labelled as good, and not like those labelled as toxic."""
-    good, toxic = quality.good_and_toxic(_table(spark, tables_dir, "labels"))
-    return quality.resample(_table(spark, tables_dir, "documents"), good, unwanted_ids=toxic)
+    known = quality.by_labels(_table(spark, tables_dir, "labels"))
+    return quality.resample(_table(spark, tables_dir, "documents"), known)
 
 
 def infill_examples(spark: SparkSession, tables_dir: str) -> DataFrame:

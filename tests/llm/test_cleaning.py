@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakemap.llm.lines import drop_repeated_lines
-from lakemap.llm.quality import good_and_toxic, largest, resample
+from lakemap.llm import quality
+from lakemap.llm.quality import by_labels, largest, resample
 from lakemap.llm.repeats import remove_repeats, suffix_array
 from lakemap.llm.similar import prefix_length, similar_documents
 
@@ -155,13 +158,14 @@ def test_held_out_documents_are_told_apart(spark):
     rows = [(i, " ".join(_words(dice, 80))) for i in range(300)]
     rows += [(1000 + i, " ".join(f"{w}%%%" for w in _words(dice, 80))) for i in range(60)]
     rows += [(2000, None), (2001, "w1 w2"), (None, rows[0][1])]
-    good = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "doc_id long")
+    labels = spark.createDataFrame([(i, 1, None) for i in range(0, 300, 2)], "doc_id long, quality int, toxic int")
+    good = by_labels(labels)
     kept = {r["doc_id"] for r in resample(_documents(spark, rows), good).collect()}
     assert kept >= set(range(300)) | {2000, 2001, None}
     assert not kept & set(range(1000, 1060))
     assert resample(_documents(spark, rows), good, k=50).count() == 50
     assert resample(_documents(spark, []), good).count() == 0
-    assert resample(_documents(spark, rows), good.limit(0)).count() == len(rows)
+    assert resample(_documents(spark, rows), by_labels(labels.limit(0))).count() == len(rows)
 
 
 def test_documents_with_unwanted_words_go_however_well_they_read(spark):
@@ -170,11 +174,63 @@ def test_documents_with_unwanted_words_go_however_well_they_read(spark):
     insults = ["Blork", "snarg", "fump"]  # made up for the test
     rows += [(1000 + i, " ".join(_words(dice, 100) + insults + _words(dice, 100))) for i in range(80)]
     labels = [(i, 1, int(i >= 1000)) for i, _ in rows if i % 2 == 0]
-    good, toxic = good_and_toxic(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
-    kept = {r["doc_id"] for r in resample(_documents(spark, rows), good, unwanted_ids=toxic).collect()}
+    known = by_labels(spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    kept = {r["doc_id"] for r in resample(_documents(spark, rows), known).collect()}
     assert kept == set(range(400))
 
 
+def _weights_by_hand(texts, labels):
+    """Every document's weight, from plain counts of all texts."""
+    raw, target = Counter(), Counter()
+    follows = {0: defaultdict(set), 1: defaultdict(set)}
+    for key, text in texts.items():
+        found = quality.ngram_buckets(text).tolist()
+        raw.update(found)
+        good, toxic = labels.get(key, (None, None))
+        target.update(found if good and not toxic else [])
+        words = re.findall(r"\w+|[^\w\s]+", text.lower())
+        for before, word in zip(["", *words], words if toxic is not None else []):
+            follows[toxic][word].add(before)
+    share = sum(target.values()) / sum(raw.values())
+    ratio = {b: math.log((target[b] + 10) / (n * share + 10)) + 0.15 for b, n in raw.items()}
+    counts = {0: Counter(), 1: Counter()}
+    for toxic, words in follows.items():
+        for word, before in words.items():
+            for part in {word[:n] for n in range(4, 13)}:
+                counts[toxic][part] += len(before)
+    good, bad = (sum(c.values()) for c in counts.values())
+    telling = {}
+    for part, n in counts[1].items():
+        expected = (n + counts[0][part]) * bad / (good + bad)
+        commoner = math.log((n + 0.5) / (bad + 1)) - math.log((counts[0][part] + 0.5) / (good + 1))
+        if commoner > 2 and n - expected > 4 * math.sqrt(expected + 1):
+            telling[part] = commoner
+    weights = {}
+    for key, text in texts.items():
+        likeness = sum(ratio[b] for b in quality.ngram_buckets(text).tolist())
+        words = set(re.findall(r"\w+|[^\w\s]+", text.lower()))
+        unlike = sum(max(telling.get(w[:n], 0) for n in range(4, 13)) for w in words)
+        weights[key] = min(likeness, -unlike) if unlike > 5 else likeness
+    return weights
+
+
+def test_weights_equal_plain_counts_and_the_largest_draws_stay(spark):
+    dice = random.Random(8)
+    texts = {i: " ".join(_words(dice, dice.choice([0, 1, 30, 90]), kinds=60)) for i in range(200)}
+    for i in range(100, 200, 3):  # made up for the test: an insult in several forms
+        texts[i] += "".join(f" {dice.choice(texts[i].split() or ['x'])} Snargle{dice.choice(['', 's', 'd'])}" for _ in range(3))
+    labels = {i: (dice.randint(0, 1), int("Snargle" in texts[i])) for i in range(0, 200, 2)}
+    known = by_labels(spark.createDataFrame([(k, *v) for k, v in labels.items()], "doc_id long, quality int, toxic int"))
+    drawn = {r["doc_id"]: r for r in resample(_documents(spark, texts.items()), known, k=200).collect()}
+    expected = {k: w for k, w in _weights_by_hand(texts, labels).items() if labels.get(k, (0, 0))[1] == 0}
+    assert drawn.keys() == expected.keys()
+    assert all(abs(drawn[k]["log_weight"] - w) < 1e-6 for k, w in expected.items())
+    assert min(expected.values()) < -5
+    kept = {r["doc_id"] for r in resample(_documents(spark, texts.items()), known).collect()}
+    size = sum(w >= -5 for w in expected.values())
+    assert kept == set(sorted(drawn, key=lambda k: -drawn[k]["draw"])[:size])
+
+
 def test_largest_keeps_ties(spark):
     scores = spark.range(1000).select("id", (F.col("id") % 100).cast("double").alias("score"))
     assert largest(scores, "score", 25).count() == 30

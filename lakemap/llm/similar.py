@@ -158,9 +158,11 @@ def one_of_each_class(
         F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_hash")).alias("chosen")
     )
     chosen = chosen.select(F.col("chosen.first").alias("chosen_key"), F.col("chosen.text_hash").alias("chosen_hash"))
-    text_hash = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    same = F.col(key).eqNullSafe(F.col("chosen_key")) & (F.col("chosen_hash") == text_hash)
-    return documents.join(chosen, same).dropDuplicates([key, "chosen_hash"]).select(*documents.columns)
+    rows = documents.select(
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash")
+    )
+    same = F.col("key").eqNullSafe(F.col("chosen_key")) & (F.col("chosen_hash") == F.col("text_hash"))
+    return rows.join(chosen, same).dropDuplicates(["key", "text_hash"]).select("row.*")
 
 
 def _classes(

@@ -32,13 +32,14 @@ def _others(docs: DataFrame) -> list[str]:
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose id is among ``ids``; a null id counts as an id."""
     chosen = ids.select(F.col("doc_id").alias("chosen_id")).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen_id")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"))  # whatever the other columns are called
+    return rows.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("chosen_id")), "left_semi").select("row.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that read like those labelled as good, not toxic; all of an id stay or go together."""
-    good, toxic = quality.good_and_toxic(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return _only(docs, quality.resample(docs, good, unwanted_ids=toxic))
+    known = quality.by_labels(spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return _only(docs, quality.resample(docs, known))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -157,13 +158,16 @@ def weigh(
     """
     against = telling or {}
 
-    def weight(words: list[str], buckets: np.ndarray) -> float:
-        likeness = float(ratios[buckets].sum())
-        different = {w.lower() for w in set(words)} if against else ()
-        unlike = sum(max(against.get(part, 0.0) for part in beginnings(word)) for word in different)
-        return min(likeness, -unlike) if unlike > evidence else likeness
-
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        @lru_cache(maxsize=1 << 17)  # texts share most of their words
+        def told_by(word: str) -> float:
+            return max(against.get(part, 0.0) for part in beginnings(word))
+
+        def weight(words: list[str], buckets: np.ndarray) -> float:
+            likeness = float(ratios[buckets].sum())
+            unlike = sum(map(told_by, {w.lower() for w in set(words)})) if against else 0.0
+            return min(likeness, -unlike) if unlike > evidence else likeness
+
         for batch in batches:
             weights, sizes = [], []
             for text in batch["text"]:  # one at a time: the words of a whole batch would take far more room than its texts

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemap.session import checkpoint_dir
+from lakemap.session import checkpoint_dir, materialize
 
 EXCLUDED_DATABASES = ("default", "staging")
 
@@ -121,6 +121,33 @@ def flatten_schemas(schemas: DataFrame, keys: tuple[str, ...] = ("database", "ta
     )
 
 
+# Any data type as JSON: a struct's fields, an array's elements, a map's keys and values, a user type's storage.
+TYPE_SCHEMA = (
+    "struct<fields: array<struct<name: string, type: string>>, elementType: string, keyType: string, valueType: string, sqlType: string>"
+)
+
+
+def field_names(schemas: DataFrame, keys: tuple[str, ...] = ("database", "table_name")) -> DataFrame:
+    """Keys and ``name`` of every field at every depth of every schema, those inside arrays and maps included.
+
+    One round per nesting level; a null or unreadable schema has no fields.
+    """
+    level = schemas.select(*keys, F.col("schema_json").alias("type_json")).where("type_json IS NOT NULL")
+    found = []
+    while True:
+        level = materialize(level.select(*keys, F.from_json("type_json", TYPE_SCHEMA).alias("t")))
+        fields = F.coalesce("t.fields", F.array())
+        found.append(level.select(*keys, F.explode("t.fields.name").alias("name")))
+        parts = F.concat(F.transform(fields, lambda f: f["type"]), F.array(*[f"t.{part}" for part in ("elementType", "keyType", "valueType", "sqlType")]))
+        level = level.select(*keys, F.explode(parts).alias("type_json")).where(F.col("type_json").startswith("{"))
+        if level.isEmpty():
+            break
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def schema_problems(schemas: DataFrame) -> DataFrame:
     """Tables whose schema JSON is missing or cannot be parsed: database, table_name, problem."""
     parsed = F.from_json("schema_json", FIELDS_SCHEMA)

@@ -332,70 +332,60 @@ def cycle_core(edges: DataFrame) -> DataFrame:
         core = kept
 
 
-def _reached_by_least(e: DataFrame) -> DataFrame:
-    """(node, label): the smallest node that reaches each node of arcs ``e``, itself included."""
-    labels = _materialize(
-        e.select(F.col("src").alias("node")).union(e.select(F.col("dst"))).distinct().withColumn("label", F.col("node"))
-    )
-    while True:
-        offers = (
-            e.join(labels, e["src"] == labels["node"]).groupBy(e["dst"].alias("node")).agg(F.min("label").alias("offer"))
-        )
-        new = _materialize(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("moved"),
-            )
-        )
-        labels = new.select("node", "label")
-        if new.where("moved").isEmpty():
-            return labels
-
+def _least_reaching(e: DataFrame, labels: DataFrame, steps: int = 4) -> DataFrame:
+    """(node, label): the least label of any node from which arcs ``e`` lead to each node, its own included.
 
-def _reaching_own_label(e: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (node, label) rows whose node reaches its label, walking back within one label."""
-    ends = labels.select(F.col("node").alias("dst"), F.col("label").alias("dst_label"))
-    inside = _materialize(
-        e.join(labels.withColumnRenamed("node", "src"), "src")
-        .join(ends, "dst")
-        .where(F.col("label") == F.col("dst_label"))
-        .select("src", "dst", "label")
-    )
-    frontier = _materialize(labels.where(F.col("node") == F.col("label")))
-    members = frontier
+    ``steps`` steps along the arcs are taken in each written round.
+    """
     while True:
-        step = inside.join(frontier.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node"), "label")
-        frontier = _materialize(step.distinct().join(members.select("node"), "node", "left_anti"))
-        if frontier.isEmpty():
-            return _materialize(members)
-        members = members.unionByName(frontier)
+        new = labels
+        for _ in range(steps):
+            sent = e.join(new, e["src"] == new["node"]).select(e["dst"].alias("node"), "label")
+            new = new.select("node", "label").unionByName(sent).groupBy("node").agg(F.min("label").alias("label"))
+        new = _materialize(new)
+        still = new.join(labels, ["node", "label"], "left_anti").isEmpty()
+        labels = new
+        if still:
+            return labels
 
 
 def cycles(edges: DataFrame) -> DataFrame:
     """Strongly connected components with a cycle: table_name, component (smallest name), size.
 
-    Every node takes the smallest node that reaches it as its label; the nodes
-    that reach their own label form its component.  Components found are taken
-    out and the rest is labelled again.  State is one row per node of the
-    trimmed core, whatever the size of the cycles.
+    Every node learns the least label of all nodes that reach it, and of all
+    that it reaches.  Where both are the same, its component holds that label
+    and is found.  Other components lie between nodes of equal pairs of labels,
+    so arcs between different pairs go, and the rest is labelled again.  Labels
+    are in random order, so that many components of a long chain are found in
+    each round.  State is one row per node of the trimmed core.
     """
-    found = edges.sparkSession.createDataFrame([], "table_name string, component string, size bigint")
+    found = edges.sparkSession.createDataFrame([], "node string, label string")
     left = cycle_core(edges)
+    loops = _materialize(arcs(edges).where("src = dst").select(F.col("src").alias("node")))
     while not left.isEmpty():
         e = _materialize(arcs(left))
-        members = _reaching_own_label(e, _reached_by_least(e))
-        loops = e.where(F.col("src") == F.col("dst")).select(F.col("src").alias("label"), F.lit(True).alias("loop"))
-        sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("size")).join(loops, "label", "left")
-        found = found.unionByName(
-            members.join(sizes.where((F.col("size") > 1) | F.col("loop")), "label").select(
-                F.col("node").alias("table_name"), F.col("label").alias("component"), "size"
-            )
+        own = _materialize(
+            e.select(F.explode(F.array("src", "dst")).alias("node"))
+            .distinct()
+            .withColumn("label", F.concat(F.hex(F.xxhash64("node")), "node"))
+        )
+        before = _least_reaching(e, own)
+        after = _least_reaching(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), own)
+        pairs = _materialize(before.join(after.withColumnRenamed("label", "reached"), "node"))
+        found = found.unionByName(pairs.where("label = reached").select("node", "label"))
+        open_pairs = pairs.where("label <> reached").select("node", F.struct("label", "reached").alias("pair"))
+        rest = (
+            e.join(open_pairs.toDF("src", "src_pair"), "src")
+            .join(open_pairs.toDF("dst", "dst_pair"), "dst")
+            .where("src_pair = dst_pair")
         )
-        gone = members.select("node")
-        rest = e.join(gone, e["src"] == gone["node"], "left_anti").join(gone, e["dst"] == gone["node"], "left_anti")
         left = cycle_core(rest.select(F.col("src").alias("Source"), F.col("dst").alias("Target")))
-    return found
+    sizes = found.groupBy("label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    alone = F.col("size") == 1
+    members = found.join(sizes, "label").select(F.col("node").alias("table_name"), "component", "size")
+    return members.where(~alone).unionByName(
+        members.where(alone).join(loops.withColumnRenamed("node", "table_name"), "table_name", "left_semi")
+    )
 
 
 def pagerank(

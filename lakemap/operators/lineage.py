@@ -117,6 +117,20 @@ def edge_rows(scripts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def built_tables(scripts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep`` and ``table_name``, lower-cased, for every table that a script builds.
+
+    A silver or gold script builds the table it is named after, even if it reads
+    nothing; a bronze script builds the targets of its edges.
+    """
+    layer, name = F.col("layer"), F.col("name")
+    targets = F.transform(script_edges(layer, name, text.extract_refs("sql_text")), lambda e: F.lower(e["Target"]))
+    built = F.when(layer == "bronze", F.array_distinct(targets)).when(
+        layer.isin("silver", "gold"), F.array(F.lower(F.concat(layer, F.lit("."), name)))
+    )
+    return scripts.select(*keep, F.explode(built).alias("table_name"))
+
+
 def table_lineage(scripts: DataFrame) -> DataFrame:
     """The distinct (Source, Target) edges of all layers, in one scan and one shuffle.
 

@@ -155,14 +155,15 @@ def schema_problems(schemas: DataFrame) -> DataFrame:
     return schemas.select("database", "table_name", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
-def column_inventory(schemas: DataFrame) -> DataFrame:
-    """Lower-cased leaf columns with ``TableMapping`` = database.table."""
+def column_inventory(schemas: DataFrame, names: bool = False) -> DataFrame:
+    """Lower-cased leaf columns with ``TableMapping`` = database.table; with ``names`` also each leaf's own ``name``."""
     leaves = flatten_schemas(schemas)
     return leaves.select(
         F.lower("database").alias("Database"),
         F.lower("table_name").alias("TableName"),
         F.lower("column_path").alias("ColumnName"),
         F.lower(F.concat("database", F.lit("."), "table_name")).alias("TableMapping"),
+        *(["name"] if names else []),
     )
 
 

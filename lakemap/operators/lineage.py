@@ -58,13 +58,15 @@ def layer_report(scripts: DataFrame, layer: str, refs: Column) -> DataFrame:
 def bronze_source_candidates(scripts: DataFrame) -> DataFrame:
     """Each bronze reference occurrence split at '.', with its script path.
 
+    Where scripts have a ``script_id``, repeated listings of a file count once;
+    the text is read before they are brought together and never exchanged.
     Columns: path, ref, parts (array<string>, '"' removed).
     """
-    return (
-        scripts.where(F.col("layer") == "bronze")
-        .select("path", F.explode(text.extract_refs("sql_text")).alias("ref"))
-        .withColumn("parts", text.split_two_part("ref"))
-    )
+    ids = [c for c in ("script_id",) if c in scripts.columns]
+    reads = scripts.where(F.col("layer") == "bronze").select(*ids, "path", text.extract_refs("sql_text").alias("refs"))
+    if ids:
+        reads = reads.dropDuplicates(ids)
+    return reads.select("path", F.explode("refs").alias("ref")).withColumn("parts", text.split_two_part("ref"))
 
 
 def bronze_sources(scripts: DataFrame, with_path: bool = False) -> DataFrame:
@@ -73,7 +75,12 @@ def bronze_sources(scripts: DataFrame, with_path: bool = False) -> DataFrame:
     The script's own name is not used: ``erp.orders`` read by any bronze
     script gives ``(erp, bronze.orders)``.
     """
-    cand = bronze_source_candidates(scripts).where(F.size("parts") == 2)
+    return source_pairs(bronze_source_candidates(scripts), with_path)
+
+
+def source_pairs(candidates: DataFrame, with_path: bool = False) -> DataFrame:
+    """The pairs of :func:`bronze_sources`, from :func:`bronze_source_candidates`."""
+    cand = candidates.where(F.size("parts") == 2)
     cols = [
         F.lower(F.get("parts", 0)).alias("source"),
         F.lower(F.concat(F.lit("bronze."), F.get("parts", 1))).alias("bronze_table"),
@@ -85,7 +92,12 @@ def bronze_sources(scripts: DataFrame, with_path: bool = False) -> DataFrame:
 
 def bronze_source_rejects(scripts: DataFrame) -> DataFrame:
     """Bronze references that do not split into exactly two parts, with their script path."""
-    return bronze_source_candidates(scripts).where(F.size("parts") != 2).select("path", "ref")
+    return source_rejects(bronze_source_candidates(scripts))
+
+
+def source_rejects(candidates: DataFrame) -> DataFrame:
+    """The rejects of :func:`bronze_source_rejects`, from :func:`bronze_source_candidates`."""
+    return candidates.where(F.size("parts") != 2).select("path", "ref")
 
 
 def script_edges(layer: Column, name: Column, refs: Column) -> Column:
@@ -198,9 +210,9 @@ def column_candidates(scripts: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per silver or gold edge, the source table's columns whose names its target's scripts mention.
 
     A first cut at column-level lineage with the same text rules as the
-    table edges: a column is a candidate when its leaf name (the last part of
-    a dotted path) is an identifier of any script producing the edge's
-    target.  Bronze edges are left out, since their source is a database,
+    table edges: a column is a candidate when its own name, without those of
+    the structs around it, is an identifier of any script producing the edge's
+    target.  ``inventory`` has TableMapping, ColumnName and that ``name``.  Bronze edges are left out, since their source is a database,
     not a table.  Both joins are equi-joins on short strings: edges with the
     source table's columns, then with the target's distinct words.
     """
@@ -209,7 +221,7 @@ def column_candidates(scripts: DataFrame, inventory: DataFrame) -> DataFrame:
     columns = inventory.select(
         F.col("TableMapping").alias("Source"),
         "ColumnName",
-        F.element_at(F.split("ColumnName", r"\."), -1).alias("word"),
+        F.lower("name").alias("word"),
     )
     return (
         edges.join(columns, "Source")

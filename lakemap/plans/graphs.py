@@ -102,4 +102,4 @@ def lineage_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def column_lineage_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per silver and gold edge, the source table's catalog columns named in the target's scripts."""
     scripts = lake_script_files(spark, tables_dir, ("silver", "gold"))
-    return lineage.column_candidates(scripts, catalog_jobs.inventory(spark, tables_dir))
+    return lineage.column_candidates(scripts, catalog.column_inventory(catalog_jobs.scanned_catalog(spark, tables_dir), names=True))

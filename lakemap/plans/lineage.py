@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemap.operators import lineage
+from lakemap.operators import lineage, reports
+from lakemap.operators.catalog import schema_problems
 from lakemap.plans.inputs import EDGES_CTE_SQL, LAKE_REFS_CTES_SQL, lake_script_files, unique_lake_scripts
-from lakemap.session import tables_output
+from lakemap.session import materialize, tables_output
 from lakemap.sources.sinks import read_stored, replace_table, replace_tables
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct edge list of all lake scripts (not stored)."""
-    return lineage.table_lineage(lake_script_files(spark, tables_dir))
+    """The distinct edge list of all lake scripts that can be read (not stored)."""
+    return lineage.table_lineage(reports.readable_scripts(lake_script_files(spark, tables_dir)))
 
 
 def table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,10 +42,15 @@ def bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(source, bronze_table) pairs stored as ``bronze_sources``; unsplittable references go to
     ``bronze_source_rejects`` with their script path."""
-    scripts = unique_lake_scripts(spark, tables_dir, ("bronze",))
+    candidates = bronze_candidates(spark, tables_dir)
     root = tables_output(spark, tables_dir)
-    replace_table(lineage.bronze_source_rejects(scripts), root, "bronze_source_rejects")
-    return replace_table(lineage.bronze_sources(scripts), root, "bronze_sources")
+    replace_table(lineage.source_rejects(candidates), root, "bronze_source_rejects")
+    return replace_table(lineage.source_pairs(candidates), root, "bronze_sources")
+
+
+def bronze_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reference of every bronze script, extracted once for the pairs and the rejects."""
+    return materialize(lineage.bronze_source_candidates(lake_script_files(spark, tables_dir, ("bronze",))))
 
 
 def silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,16 +104,21 @@ RUN_TABLES = ("all_columns", "bronze_tables", "bronze_sources", "silver_tables",
 def full_lineage_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole lineage job and replace all six stored tables together.
 
-    Every table is written first and only then are all six switched to their
-    new versions, so a failing step raises before any table changes and
-    readers see the old tables until then.  Returns each table's row count.
+    The side tables with what the jobs set aside, unreadable schemas and
+    references without two parts, are replaced as well.  Every table is written
+    first and only then are all switched to their new versions, so a failing
+    step raises before any table changes and readers see the old tables until
+    then.  Returns the row count of each of the six.
     """
-    from lakemap.plans.catalog import inventory
+    from lakemap.plans.catalog import inventory, scanned_catalog
 
+    candidates = bronze_candidates(spark, tables_dir)
     frames = {
+        "unreadable_schemas": schema_problems(scanned_catalog(spark, tables_dir)),
+        "bronze_source_rejects": lineage.source_rejects(candidates),
         "all_columns": inventory(spark, tables_dir),
         "bronze_tables": bronze_stage(spark, tables_dir),
-        "bronze_sources": lineage.bronze_sources(unique_lake_scripts(spark, tables_dir, ("bronze",))),
+        "bronze_sources": lineage.source_pairs(candidates),
         "silver_tables": layer_stage(spark, tables_dir, "silver"),
         "gold_tables": layer_stage(spark, tables_dir, "gold"),
         "dl_table_lineage": edges(spark, tables_dir),

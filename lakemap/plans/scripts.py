@@ -111,17 +111,12 @@ def multiple_producers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unreadable_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine scripts with no usable text into ``quarantined_scripts``; return them.
 
-    The readable rest is what extraction reads (see :func:`readable_scripts`).
+    Only the readable rest is passed on to build the edge list.
     """
     bad = reports.unreadable_scripts(lake_script_files(spark, tables_dir))
     return replace_table(bad, tables_output(spark, tables_dir), "quarantined_scripts")
 
 
-def readable_scripts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lake scripts that passed validation."""
-    return reports.readable_scripts(lake_script_files(spark, tables_dir))
-
-
 def script_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of script length per layer."""
     return reports.script_size_quantiles(lake_script_files(spark, tables_dir))
@@ -163,7 +158,7 @@ def drop_empty_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_system_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per upstream source database: reference rows, bronze tables fed and scripts reading it."""
-    pairs = lineage.bronze_sources(unique_lake_scripts(spark, tables_dir, ("bronze",)), with_path=True)
+    pairs = lineage.bronze_sources(lake_script_files(spark, tables_dir, ("bronze",)), with_path=True)
     return pairs.groupBy("source").agg(
         F.count(F.lit(1)).alias("n_refs"),
         F.count_distinct("bronze_table").alias("n_tables"),

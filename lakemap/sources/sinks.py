@@ -97,7 +97,8 @@ def rewrite_partitions(spark: SparkSession, path: str, rows: DataFrame, partitio
     ).parquet(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -105,14 +106,14 @@ def _fs_path(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists (through Spark's file system layer, any scheme)."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def _set_current(spark: SparkSession, path: str) -> None:
     """Make the version folder ``path`` the one that :func:`read_stored` reads."""
     root, version = path.rsplit("/", 1)
-    fs, pointer = _fs_path(spark, f"{root}/{POINTER}")
+    fs, pointer = file_system(spark, f"{root}/{POINTER}")
     out = fs.create(pointer, True)
     out.writeBytes(version)
     out.close()
@@ -121,7 +122,7 @@ def _set_current(spark: SparkSession, path: str) -> None:
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The version folder that stored table ``name`` was last switched to, if any."""
     folder = f"{root.rstrip('/')}/{name}"
-    fs, pointer = _fs_path(spark, f"{folder}/{POINTER}")
+    fs, pointer = file_system(spark, f"{folder}/{POINTER}")
     if not fs.exists(pointer):
         return None
     stream = fs.open(pointer)

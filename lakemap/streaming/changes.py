@@ -80,12 +80,12 @@ def apply_lineage_batch(spark: SparkSession, root: str, batch: DataFrame) -> Non
     """Apply one batch of changes to the incremental lineage stores below ``root``.
 
     Stores: ``current_scripts`` (by path bucket), ``path_edges`` (which path
-    yields which edge, by edge bucket) and ``edges`` (whether any path yields
+    yields which edge, by edge bucket) and ``dl_table_lineage`` (whether any path yields
     an edge, by edge bucket).  Only buckets the batch touches are rewritten.
     The current-script store is written last, so a failed batch re-runs
     against the old state and converges to the same result.
     """
-    cur_store, pe_store, edge_store = f"{root}/current_scripts", f"{root}/path_edges", f"{root}/edges"
+    cur_store, pe_store, edge_store = f"{root}/current_scripts", f"{root}/path_edges", f"{root}/dl_table_lineage"
     latest = materialize(changes.latest_changes(batch))
     paths = latest.select("path")
     cols = [*changes.CURRENT_COLUMNS, "op"]
@@ -137,7 +137,7 @@ def apply_lineage_batch(spark: SparkSession, root: str, batch: DataFrame) -> Non
 
 def read_lineage(spark: SparkSession, root: str) -> DataFrame:
     """The current edge list kept by the incremental lineage stream."""
-    return spark.read.parquet(f"{root}/edges").where("present").select("Source", "Target")
+    return spark.read.parquet(f"{root}/dl_table_lineage").where("present").select("Source", "Target")
 
 
 def incremental_lineage_stream(

@@ -17,9 +17,11 @@ def blob_stream_ingest(
     layer, name, sql_text).  Each micro-batch is written to its own
     ``epoch=<id>`` partition with overwrite, so a replayed micro-batch
     replaces its own earlier attempt and every object lands exactly once.
-    Runs until no new object is waiting, then returns the table.
+    An object that is rewritten in the store is appended again, and readers
+    take its last version.  Runs until no new object is waiting, then returns
+    the table.
     """
-    objects = files.stream_tree(spark, container_root).where(F.col("name").startswith(prefix))
+    objects = files.stream_tree(spark, container_root, log=f"{checkpoint.rstrip('/')}/taken").where(F.col("name").startswith(prefix))
     scripts = files.layer_scripts(objects, folder_parts=2).select("path", "layer", "name", "sql_text")
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -38,4 +40,5 @@ def blob_stream_ingest(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table).select("path", "layer", "name", "sql_text")
+    last = F.max_by(F.struct("layer", "name", "sql_text"), "epoch").alias("last")
+    return spark.read.parquet(table).groupBy("path").agg(last).select("path", "last.*")

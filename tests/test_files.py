@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from lakemap.sources import files
+from lakemap.streaming.objects import blob_stream_ingest
 
 
 def _write(root, rel, data: bytes):
@@ -27,6 +28,8 @@ def test_scan_scripts_keeps_every_script_file(spark, scratch):
         "mnt/ddl/p2/Gold/a+b c.sql": "SELECT 'é' FROM silver.x".encode(),
         "mnt/ddl/p2/Gold/a.sql.sql": b"SELECT 3",
         "mnt/ddl/p2/Other/x.sql": b"skip",
+        "x/y/z/Gold/q.sql": b"skip",
+        "mnt/ddl/Gold/q.sql": b"skip",
     }
     for rel, data in lake.items():
         _write(scratch, rel, data)
@@ -56,12 +59,37 @@ def test_scan_objects_prefix_and_snapshot_round_trip(spark, scratch):
     scanned = {r.name: bytes(r.content) for r in files.scan_objects(spark, store, "ddl/").collect()}
     assert scanned == {k: v for k, v in objects.items() if k.startswith("ddl/")}
     target = os.path.join(scratch, "snap")
-    for _ in range(2):
-        names, data = files.snapshot_objects(files.scan_objects(spark, store, "ddl/"), target)
+    for run in range(3):
+        if run == 2:  # objects go and change between snapshots
+            os.remove(os.path.join(store, "ddl/p/_hidden"))
+            _write(store, "ddl/p/Bronze/a.sql", b"SELECT 2")
+            scanned = {r.name: bytes(r.content) for r in files.scan_objects(spark, store, "ddl/").collect()}
+        names = files.snapshot_objects(files.scan_objects(spark, store, "ddl/"), target)
         assert {r.name for r in names.collect()} == set(scanned)
-    latest = files.latest_snapshot(spark, target)
-    back = {r.name: bytes(r.content) for r in files.read_tree(spark, latest).collect()}
-    assert back == scanned
+        assert {r.name: bytes(r.content) for r in files.read_tree(spark, target).collect()} == scanned
+
+
+def test_a_stream_takes_each_version_of_an_object_once(spark, scratch):
+    store, table, checkpoint = (os.path.join(scratch, name) for name in ("store", "table", "checkpoint"))
+
+    def arrive(name, text, at):
+        _write(store, f"ddl/p/Gold/{name}.sql", text)
+        os.utime(os.path.join(store, f"ddl/p/Gold/{name}.sql"), (at, at))
+
+    def ingest():
+        rows = blob_stream_ingest(spark, store, table, checkpoint).collect()
+        assert len(rows) == len({r["path"] for r in rows})
+        return {r["name"]: r["sql_text"] for r in rows}
+
+    arrive("m", b"1", 1000)
+    assert ingest() == {"m": "1"}
+    arrive("a", b"2", 1000)  # as old as the last one taken, with an earlier name
+    arrive("z", b"3", 500)  # older than all taken before
+    assert ingest() == {"m": "1", "a": "2", "z": "3"}
+    arrive("m", b"new", 2000)
+    assert ingest() == {"m": "new", "a": "2", "z": "3"}
+    assert ingest() == {"m": "new", "a": "2", "z": "3"}
+    assert spark.read.parquet(table).count() == 4
 
 
 def test_decode_replaces_invalid_bytes(spark):

@@ -141,7 +141,9 @@ def test_column_candidates_match_brute_force(spark):
         ("silver.sales", "margin"),
         ("erp.orders", "amount"),
     ]
-    inventory = spark.createDataFrame(inventory_rows, "TableMapping string, ColumnName string")
+    named = [(table, column, column.split(".")[-1]) for table, column in inventory_rows]
+    named.append(("bronze.orders", "gross.status", "gross.status"))  # a flat column with a dot in its name
+    inventory = spark.createDataFrame(named, "TableMapping string, ColumnName string, name string")
 
     def words(sql):
         cleaned = re.sub(r"(--|#)[^\n]*", "", re.sub(r"(?s)/\*.*?\*/", "", sql).lower())

@@ -1,36 +1,27 @@
 """Graph analyses of the lineage edge list (Source -> Target), as iterated DataFrame jobs.
 
-Every traversal here is a breadth-first expansion.  Reachability from many
-start tables has two plans, chosen by the size of the distinct arc list:
-
-* up to ``TASK_ARCS_LIMIT`` arcs, the arc list is written once to the shared
-  checkpoint folder and every task reads it whole, builds a compressed
-  adjacency array with numpy and runs one search per start table of its
-  share; Spark spreads the start tables over the tasks.  The work per start
-  is one pass over the arcs, with no shuffle of the (possibly quadratic)
-  pair set;
-* beyond it, each round joins the newest frontier with the arc list, removes
-  what is already known with an anti-join and is written to the checkpoint
-  folder, so a lost executor recomputes one round, not the whole history.
-
-Either way the number of levels follows the graph's depth, never the number
-of tables, and cycles end the expansion because known pairs are never
-expanded twice.  Nothing is collected to the driver except per-round
-"anything new?" checks and single scalars.
+Traversals go breadth-first: each round sends what is new along the arcs by a
+join and is written to the shared checkpoint folder, so a lost executor redoes
+one round.  The number of rounds follows the graph's depth, never the number
+of tables, and cycles come to rest because nothing is sent twice.
+
+Who reaches whom is kept as bitmaps: a table holds one bit for each start that
+reaches it, in rows of 32,768 starts, so a round moves bits instead of pairs.
+Pairs are only written out where they are the result.  Nothing is collected to
+the driver except "anything new?" checks and single numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemap.functions.text import LAYERS, node_layer
 from lakemap.session import materialize as _materialize
-from lakemap.session import write_scratch
-
-# Arc lists up to this many rows are read whole by each traversal task (about
-# a hundred bytes per arc in task memory); longer ones use join rounds.
-TASK_ARCS_LIMIT = 2_000_000
 
 
 def arcs(edges: DataFrame) -> DataFrame:
@@ -51,182 +42,111 @@ def nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def _written_arcs(edges: DataFrame) -> tuple[str, DataFrame, int]:
-    """The distinct arcs written to the checkpoint folder: (folder, frame over it, row count)."""
-    path = write_scratch(arcs(edges))
-    e = edges.sparkSession.read.parquet(path)
-    return path, e, e.count()
+def _numbered(names: DataFrame) -> DataFrame:
+    """(start, id): every name of column ``node`` with a number from 1 up, given out part by part."""
+    dealt = names.select(F.col("node").alias("start")).distinct().withColumn("part", F.pmod(F.xxhash64("start"), F.lit(1024)))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over the 1,024 sizes only
+    sizes = dealt.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("start"))
+    return dealt.withColumn("place", place).join(offsets, "part").select("start", (F.col("offset") + F.col("place")).alias("id"))
 
 
-def _searches(arc_folder: str, summary: bool):
-    """A ``mapInPandas`` function: breadth-first searches from each ``start`` of its input.
+def _reached_by(e: DataFrame, ids: DataFrame) -> Iterator[DataFrame]:
+    """After each round the state (node, bucket, bits, n, distance): which starts lead to each node so far.
 
-    The task reads the arc folder once and keeps it as sorted node names and
-    a compressed adjacency array.  Each search marks nodes with the level at
-    which they are first reached (>= 1, so a start is marked only through a
-    cycle) and yields either every (start, node, distance) or one summary row
-    per start.
+    Round ``k`` knows all starts up to ``k`` arcs away; ``distance`` is the
+    last round in which a row of bits grew, and only such rows are sent on.
     """
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        fs, base = pafs.FileSystem.from_uri(arc_folder)
-        table = pq.read_table(base, filesystem=fs, columns=["src", "dst"])
-        src = table.column("src").to_numpy(zero_copy_only=False)
-        dst = table.column("dst").to_numpy(zero_copy_only=False)
-        names, ids = np.unique(np.concatenate([src, dst]), return_inverse=True)
-        n = len(names)
-        s_ids, d_ids = ids[: len(src)], ids[len(src):]
-        adjacency = d_ids[np.argsort(s_ids, kind="stable")]
-        indptr = np.zeros(n + 1, dtype=np.int64)
-        np.cumsum(np.bincount(s_ids, minlength=n), out=indptr[1:])
-        level = np.zeros(n, dtype=np.int32)
-
-        def levels_from(s):
-            frontier = np.array([s], dtype=np.int64)
-            depth = 0
-            out = []
-            while frontier.size:
-                lo = indptr[frontier]
-                counts = indptr[frontier + 1] - lo
-                total = int(counts.sum())
-                if total == 0:
-                    break
-                offsets = np.repeat(lo - (np.cumsum(counts) - counts), counts) + np.arange(total)
-                reached = adjacency[offsets]
-                fresh = np.unique(reached[level[reached] == 0])
-                if fresh.size == 0:
-                    break
-                depth += 1
-                level[fresh] = depth
-                out.append(fresh)
-                frontier = fresh
-            for fresh in out:
-                level[fresh] = 0
-            return out
-
-        pending, pending_rows = [], 0
-        for batch in batches:
-            for start in batch["start"]:
-                pos = int(np.searchsorted(names, start))
-                found = levels_from(pos) if pos < n and names[pos] == start else []
-                if summary:
-                    size = int(sum(len(f) for f in found))
-                    pending.append((start, size, len(found) if found else None))
-                    pending_rows += 1
-                else:
-                    for d, fresh in enumerate(found, start=1):
-                        pending.append(
-                            pd.DataFrame({"start": start, "node": names[fresh], "distance": np.int32(d)})
-                        )
-                        pending_rows += len(fresh)
-                if pending_rows >= 500_000:
-                    yield _frame(pending, summary)
-                    pending, pending_rows = [], 0
-        if pending:
-            yield _frame(pending, summary)
-
-    return run
-
-
-def _frame(pending, summary: bool):
-    import pandas as pd
-
-    if summary:
-        frame = pd.DataFrame(pending, columns=["start", "n_downstream", "max_distance"])
-        frame["max_distance"] = frame["max_distance"].astype("Int32")
-        return frame
-    return pd.concat(pending, ignore_index=True)
-
-
-def _search_in_tasks(arc_folder: str, e: DataFrame, starts: DataFrame | None, summary: bool) -> DataFrame:
-    """Run the searches from every start with out-arcs, spread over the session's task slots."""
-    first = e.select(F.col("src").alias("start")).distinct()
-    if starts is not None:
-        first = first.join(starts.select(F.col("node").alias("start")).distinct(), "start", "left_semi")
-    slots = max(1, e.sparkSession.sparkContext.defaultParallelism * 2)
-    schema = (
-        "start string, n_downstream bigint, max_distance int"
-        if summary
-        else "start string, node string, distance int"
+    first = e.join(ids, e["src"] == ids["start"]).groupBy(
+        e["dst"].alias("node"), F.bitmap_bucket_number("id").alias("bucket")
     )
-    return first.repartition(slots).mapInPandas(_searches(arc_folder, summary), schema)
-
-
-def _search_in_rounds(e: DataFrame, starts: DataFrame | None) -> DataFrame:
-    """(start, node, distance) by join rounds: frontier join arcs, anti-join what is known."""
-    first = e.select(F.col("src").alias("start"), F.col("dst").alias("node"))
-    if starts is not None:
-        first = first.join(starts.select(F.col("node").alias("start")).distinct(), "start", "left_semi")
-    frontier = _materialize(first.withColumn("distance", F.lit(1)))
-    known = frontier
+    state = first.agg(F.bitmap_construct_agg(F.bitmap_bit_position("id")).alias("bits"))
+    state = _materialize(state.select("node", "bucket", "bits", F.bitmap_count("bits").alias("n"), F.lit(1).alias("distance")))
     distance = 1
-    while True:
-        step = (
-            frontier.join(e, frontier["node"] == e["src"])
-            .select(frontier["start"], e["dst"].alias("node"))
-            .distinct()
+    while not state.where(F.col("distance") == distance).isEmpty():
+        yield state
+        news = state.where(F.col("distance") == distance)
+        sent = e.join(news, e["src"] == news["node"]).select(
+            e["dst"].alias("node"), "bucket", "bits", F.lit(0).cast("long").alias("n"), F.lit(0).alias("distance")
         )
-        new = _materialize(
-            step.join(known, ["start", "node"], "left_anti").withColumn("distance", F.lit(distance + 1))
+        merged = (
+            state.unionByName(sent)
+            .groupBy("node", "bucket")
+            .agg(F.bitmap_or_agg("bits").alias("bits"), F.max("n").alias("before"), F.max("distance").alias("distance"))
+            .withColumn("n", F.bitmap_count("bits"))
         )
-        if new.isEmpty():
-            break
-        known = known.unionByName(new)
-        frontier = new
         distance += 1
-    return known
+        grown = F.when(F.col("n") > F.col("before"), distance).otherwise(F.col("distance"))
+        state = _materialize(merged.select("node", "bucket", "bits", "n", grown.alias("distance")))
 
 
-def _limit(task_arcs_limit: int | None) -> int:
-    return TASK_ARCS_LIMIT if task_arcs_limit is None else task_arcs_limit
+def _new_ids(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The numbers of the bits that each row has beyond the row before it, if that is of the same node and bucket."""
+    last, known = None, None
+    for batch in batches:
+        found = []
+        for node, bucket, bits in zip(batch["node"], batch["bucket"], batch["bits"]):
+            now = np.frombuffer(bits, dtype=np.uint8)
+            new = now & ~known if last == (node, bucket) else now
+            last, known = (node, bucket), now
+            found.append(np.flatnonzero(np.unpackbits(new, bitorder="little")) + 1 + (bucket - 1) * 8 * len(now))
+        yield pd.DataFrame({"node": batch["node"], "distance": batch["distance"], "ids": found})
 
 
-def reachable(edges: DataFrame, starts: DataFrame | None = None, task_arcs_limit: int | None = None) -> DataFrame:
+def reachable(edges: DataFrame, starts: DataFrame | None = None, layer: str | None = None) -> DataFrame:
     """(start, node, distance): ``node`` is reached from ``start`` by >= 1 edges, ``distance`` fewest.
 
-    ``starts`` (column ``node``) limits the start nodes; all nodes by default.
-    A node reaches itself only through a cycle, at its shortest cycle length.
-    ``task_arcs_limit`` overrides ``TASK_ARCS_LIMIT`` (0 forces join rounds).
+    ``starts`` (column ``node``) limits the start nodes, all by default, and
+    ``layer`` the nodes reached.  A node reaches itself only through a cycle, at
+    its shortest cycle length.
     """
-    path, e, n_arcs = _written_arcs(edges)
-    if n_arcs <= _limit(task_arcs_limit):
-        return _search_in_tasks(path, e, starts, summary=False)
-    return _search_in_rounds(e, starts)
+    e = _materialize(arcs(edges))
+    ids = _materialize(_numbered(nodes(edges) if starts is None else starts))
+    rounds = [
+        state.where(F.col("distance") == distance).select("node", "bucket", "bits", "distance")
+        for distance, state in enumerate(_reached_by(e, ids), start=1)
+    ]
+    if not rounds:
+        return e.select(F.col("src").alias("start"), F.col("dst").alias("node"), F.lit(0).alias("distance")).limit(0)
+    history = rounds[0]
+    for more in rounds[1:]:
+        history = history.unionByName(more)
+    if layer is not None:
+        history = history.where(node_layer("node") == layer)
+    pairs = (
+        history.repartition("node", "bucket")
+        .sortWithinPartitions("node", "bucket", "distance")
+        .mapInPandas(_new_ids, "node string, distance int, ids array<long>")
+        .select("node", "distance", F.explode("ids").alias("id"))
+    )
+    return pairs.join(ids, "id").select("start", "node", "distance")
 
 
-def upstream_closure(edges: DataFrame, task_arcs_limit: int | None = None) -> DataFrame:
+def upstream_closure(edges: DataFrame) -> DataFrame:
     """Every (table_name, ancestor, distance) with a directed path ancestor -> table_name."""
-    return reachable(edges, task_arcs_limit=task_arcs_limit).select(
-        F.col("node").alias("table_name"), F.col("start").alias("ancestor"), F.col("distance").cast("int")
-    )
+    return reachable(edges).select(F.col("node").alias("table_name"), F.col("start").alias("ancestor"), "distance")
 
 
-def downstream_impact(edges: DataFrame, task_arcs_limit: int | None = None) -> DataFrame:
+def downstream_impact(edges: DataFrame) -> DataFrame:
     """Per node: how many nodes depend on it transitively and the furthest one's distance.
 
-    With a bounded arc list each search summarises itself, so the pair set is
-    never built; otherwise the pairs from the join rounds are aggregated.
+    Bits travel against the arcs, so each node gathers those it leads to; they
+    are counted and never written out as pairs.
     """
-    path, e, n_arcs = _written_arcs(edges)
-    if n_arcs <= _limit(task_arcs_limit):
-        per_start = _search_in_tasks(path, e, None, summary=True)
-    else:
-        per_start = _search_in_rounds(e, None).groupBy("start").agg(
-            F.count(F.lit(1)).alias("n_downstream"), F.max("distance").alias("max_distance")
-        )
-    all_nodes = nodes(edges)
-    return (
-        all_nodes.join(per_start, all_nodes["node"] == per_start["start"], "left")
-        .select(
-            F.col("node").alias("table_name"),
-            F.coalesce("n_downstream", F.lit(0)).cast("bigint").alias("n_downstream"),
-            F.col("max_distance").cast("int").alias("max_distance"),
-        )
+    e = _materialize(arcs(edges))
+    backward = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    state = None
+    for state in _reached_by(backward, _materialize(_numbered(nodes(edges)))):
+        pass
+    names = nodes(edges).select(F.col("node").alias("table_name"))
+    if state is None:
+        return names.select("table_name", F.lit(0).cast("bigint").alias("n_downstream"), F.lit(None).cast("int").alias("max_distance"))
+    found = state.groupBy(F.col("node").alias("table_name")).agg(
+        F.sum("n").alias("n_downstream"), F.max("distance").alias("max_distance")
+    )
+    return names.join(found, "table_name", "left").select(
+        "table_name", F.coalesce("n_downstream", F.lit(0)).alias("n_downstream"), "max_distance"
     )
 
 
@@ -257,8 +177,8 @@ def lineage_depth(edges: DataFrame) -> DataFrame:
 
 def gold_root_sources(edges: DataFrame) -> DataFrame:
     """(gold_table, root) for each root that reaches a gold table."""
-    pairs = reachable(edges, starts=roots(edges))
-    return pairs.where(F.col("node").startswith("gold.")).select(
+    pairs = reachable(edges, starts=roots(edges), layer="gold")
+    return pairs.select(
         F.col("node").alias("gold_table"), F.col("start").alias("root")
     )
 

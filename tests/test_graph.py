@@ -27,14 +27,9 @@ EDGES = [
 ]
 
 
-@pytest.fixture(scope="module", params=["in_tasks", "join_rounds"])
-def edges(spark, request):
-    """The graph, traversed once by in-task searches and once by join rounds."""
-    limit = graph.TASK_ARCS_LIMIT if request.param == "in_tasks" else 0
-    saved = graph.TASK_ARCS_LIMIT
-    graph.TASK_ARCS_LIMIT = limit
-    yield spark.createDataFrame(EDGES, "Source string, Target string")
-    graph.TASK_ARCS_LIMIT = saved
+@pytest.fixture(scope="module")
+def edges(spark):
+    return spark.createDataFrame(EDGES, "Source string, Target string")
 
 
 def test_upstream_closure(edges):
@@ -104,7 +99,7 @@ def test_layer_checks(edges, spark):
 
 
 def test_random_graph_matches_brute_force(spark):
-    """A denser made-up graph with many cycles: both traversal plans agree with plain BFS."""
+    """A denser made-up graph with many cycles: bitmaps agree with plain BFS."""
     import random
 
     rng = random.Random(7)
@@ -115,19 +110,25 @@ def test_random_graph_matches_brute_force(spark):
     for v in graphmodel.nodes(pairs):
         dist = graphmodel.bfs(pairs, v)
         want[v] = (len(dist), max(dist.values()) if dist else None)
-    for limit in (None, 0):
-        got = {
-            r.table_name: (r.n_downstream, r.max_distance)
-            for r in graph.downstream_impact(df, task_arcs_limit=limit).collect()
-        }
-        assert got == want
-        closure = {tuple(r) for r in graph.upstream_closure(df, task_arcs_limit=limit).collect()}
-        assert closure == graphmodel.closure(pairs)
+    got = {r.table_name: (r.n_downstream, r.max_distance) for r in graph.downstream_impact(df).collect()}
+    assert got == want
+    assert sorted(tuple(r) for r in graph.upstream_closure(df).collect()) == sorted(graphmodel.closure(pairs))
     components = {r.table_name: (r.component, r.size) for r in graph.cycles(df).collect()}
     assert components == graphmodel.sccs_with_cycle(pairs)
 
 
+def test_more_starts_than_one_row_of_bits_holds(spark):
+    """Made-up sources, 33,000 of them, feed one table that feeds another."""
+    many = spark.range(33_000).selectExpr("concat('s', id) AS Source", "'bronze.t' AS Target")
+    df = many.union(spark.createDataFrame([("bronze.t", "gold.u")], many.schema))
+    got = graph.gold_root_sources(df)
+    assert got.count() == got.distinct().count() == 33_000
+    impact = graph.downstream_impact(df.selectExpr("Target AS Source", "Source AS Target")).orderBy("table_name").limit(2)
+    assert [tuple(r) for r in impact.collect()] == [("bronze.t", 33_000, 1), ("gold.u", 33_001, 2)]
+
+
 def test_no_edges_give_no_ranks_and_no_cycles(spark):
     none = spark.createDataFrame([], "Source string, Target string")
+    assert graph.upstream_closure(none).count() == graph.downstream_impact(none).count() == 0
     assert graph.pagerank(none).count() == 0
     assert graph.cycles(none).count() == 0

@@ -198,37 +198,30 @@ def source_to_gold_reach(edges: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """Weakly connected components: per node, the smallest node name connected to it and the size.
 
-    Labels start as the node's own name and take the smallest neighbour label
-    each round until no label changes; the number of rounds follows the
-    components' diameter.
+    In each round every node joins the first of itself and its neighbours, in
+    an order drawn anew, and joined nodes become one.  That leaves about half
+    of the nodes of even a long chain, so the number of rounds follows the
+    logarithm of the size.
     """
-    e = arcs(edges).where(F.col("src") != F.col("dst"))
-    und = _materialize(
-        e.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-        .unionByName(e.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-        .distinct()
-    )
-    labels = _materialize(nodes(edges).select("node", F.col("node").alias("label")))
-    while True:
-        offers = (
-            und.join(labels, und["v"] == labels["node"])
-            .groupBy(und["u"].alias("node"))
-            .agg(F.min("label").alias("offer"))
-        )
-        new = _materialize(
-            labels.join(offers, "node", "left").select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("label"),
-                (F.coalesce("offer", "label") < F.col("label")).alias("moved"),
-            )
-        )
-        labels = new.select("node", "label")
-        if new.where("moved").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("table_name"), F.col("label").alias("component"), "size"
-    )
+    e = arcs(edges).where("src <> dst")
+    left = _materialize(e.toDF("u", "v").unionByName(e.toDF("v", "u")).distinct())
+    joined = []
+    while not left.isEmpty():
+        drawn = [F.struct(F.xxhash64(F.lit(len(joined)), c).alias("draw"), F.col(c).alias("node")) for c in ("u", "v")]
+        first = left.groupBy("u").agg(F.min(drawn[1]).alias("neighbour"))
+        ends = _materialize(first.select("u", F.least("neighbour", drawn[0])["node"].alias("end")))
+        joined.append(ends)
+        moved = left.join(ends, "u").select("v", F.col("end").alias("a")).join(ends.toDF("v", "b"), "v")
+        left = _materialize(moved.where("a <> b").select(F.col("a").alias("u"), F.col("b").alias("v")).distinct())
+    labels = nodes(edges).select("node", F.col("node").alias("label"))
+    if joined:
+        found = joined.pop()
+        while joined:  # where a node went in one round, the later rounds took it further
+            found = joined.pop().join(found.toDF("end", "further"), "end", "left").select("u", F.coalesce("further", "end").alias("end"))
+        labels = labels.join(found.toDF("node", "end"), "node", "left").select("node", F.coalesce("end", "label").alias("label"))
+    labels = _materialize(labels)
+    sizes = labels.groupBy("label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("node").alias("table_name"), "component", "size")
 
 
 def cycle_core(edges: DataFrame) -> DataFrame:

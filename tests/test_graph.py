@@ -71,6 +71,16 @@ def test_components(edges):
     assert got == graphmodel.components(EDGES)
 
 
+def test_a_long_chain_is_one_component_after_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "_materialize", lambda df, write=graph._materialize: written.append(1) or write(df))
+    chain = spark.range(10_000).selectExpr("id AS Source", "id + 1 AS Target")
+    loners = spark.createDataFrame([(-1, -1), (-3, -2)], chain.schema)
+    got = graph.components(chain.union(loners)).groupBy("component", "size").count().collect()
+    assert sorted(map(tuple, got)) == [(-3, 2, 2), (-1, 1, 1), (0, 10_001, 10_001)]
+    assert len(written) < 2 * 20
+
+
 def test_cycles(edges):
     got = {r.table_name: (r.component, r.size) for r in graph.cycles(edges).collect()}
     assert got == graphmodel.sccs_with_cycle(EDGES)

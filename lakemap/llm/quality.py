@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,18 +56,23 @@ def buckets_of(found: list[str], buckets: int = BUCKETS) -> np.ndarray:
     return np.concatenate([(mixed >> np.uint64(40)).astype(np.int64) % buckets, np.zeros(repeats, dtype=np.int64)])
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str]:
+    """The batch's texts one at a time; as Python strings all at once they would take several times their size."""
+    return (text.as_py() for text in batch.column("text"))
+
+
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How often each bucket occurs in all of ``texts`` (column ``text``): each task sends one count per bucket."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
-            for text in batch["text"]:
+            for text in _texts(batch):
                 total += np.bincount(ngram_buckets(text), minlength=BUCKETS)
         seen = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": seen, "n": total[seen]})
+        yield pa.RecordBatch.from_pydict({"bucket": seen, "n": total[seen]})
 
-    rows = texts.mapInPandas(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    rows = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(BUCKETS)
     for bucket, n in rows:
         counts[bucket] = n
@@ -115,18 +120,18 @@ def telling_beginnings(unwanted: DataFrame, harmless: DataFrame) -> dict[str, fl
     follows: a text with many copies, near ones as well, says no more than one.
     """
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
+            for start in range(0, batch.num_rows, 64):
                 seen = set()
-                for text in batch["text"].iloc[start : start + 256]:
+                for text in _texts(batch.slice(start, 64)):
                     words = _WORDS.findall(text.lower())
                     seen.update(zip(words, ["", *words]))
-                pairs = pd.DataFrame(list(seen), columns=["word", "before"], dtype=object)
-                yield pairs.assign(before=[zlib.crc32(w.encode("utf-8")) for w in pairs["before"]])
+                columns = {"word": [w for w, _ in seen], "before": [zlib.crc32(b.encode("utf-8")) for _, b in seen]}
+                yield pa.RecordBatch.from_pydict(columns, pa.schema({"word": pa.string(), "before": pa.int64()}))
 
     counted = [
-        texts.mapInPandas(follow, "word string, before long").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+        texts.mapInArrow(follow, "word string, before long").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("n"))
         for texts in (unwanted, harmless)
     ]
     letters = F.sequence(F.least(F.char_length("word"), F.lit(STEM.start)), F.least(F.char_length("word"), F.lit(STEM.stop - 1)))
@@ -158,8 +163,8 @@ def weigh(
     """
     against = telling or {}
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        @lru_cache(maxsize=1 << 17)  # texts share most of their words
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1 << 15)  # texts share most of their words
         def told_by(word: str) -> float:
             return max(against.get(part, 0.0) for part in beginnings(word))
 
@@ -170,15 +175,16 @@ def weigh(
 
         for batch in batches:
             weights, sizes = [], []
-            for text in batch["text"]:  # one at a time: the words of a whole batch would take far more room than its texts
+            for text in _texts(batch):
                 words = _WORDS.findall(text)
                 found = buckets_of(words)
                 weights.append(weight(words, found))
                 sizes.append(len(found))
-            yield pd.DataFrame({key: batch[key], "log_weight": weights, "n_grams": sizes})
+            found = [batch.column(key), pa.array(weights, pa.float64()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(found, [key, "log_weight", "n_grams"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(key, "text").mapInPandas(score, f"`{key}` {kind}, log_weight double, n_grams long")
+    return documents.select(key, "text").mapInArrow(score, f"`{key}` {kind}, log_weight double, n_grams long")
 
 
 def largest(scores: DataFrame, column: str, k: int) -> DataFrame:

@@ -14,11 +14,11 @@ known to be unwanted are weighed apart, and enough of them outweigh the rest.
 
 from __future__ import annotations
 
+import ctypes
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +57,15 @@ def buckets_of(found: list[str], buckets: int = BUCKETS) -> np.ndarray:
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[str]:
-    """The batch's texts one at a time; as Python strings all at once they would take several times their size."""
-    return (text.as_py() for text in batch.column("text"))
+    """The batch's texts one at a time; as Python strings all at once they would take several times their size.
+
+    Then the memory they took goes back to the system, as Spark keeps workers for later stages.
+    """
+    for text in batch.column("text"):
+        yield text.as_py()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def bucket_counts(texts: DataFrame) -> np.ndarray:
@@ -122,9 +129,9 @@ def telling_beginnings(unwanted: DataFrame, harmless: DataFrame) -> dict[str, fl
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
+            for start in range(0, batch.num_rows, 256):
                 seen = set()
-                for text in _texts(batch.slice(start, 64)):
+                for text in _texts(batch.slice(start, 256)):
                     words = _WORDS.findall(text.lower())
                     seen.update(zip(words, ["", *words]))
                 columns = {"word": [w for w, _ in seen], "before": [zlib.crc32(b.encode("utf-8")) for _, b in seen]}
@@ -164,7 +171,6 @@ def weigh(
     against = telling or {}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=1 << 15)  # texts share most of their words
         def told_by(word: str) -> float:
             return max(against.get(part, 0.0) for part in beginnings(word))
 

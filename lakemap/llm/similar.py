@@ -1,46 +1,41 @@
-"""Joins documents whose sets of word n-grams are alike, through banded MinHash.
-
-Each text gets one short MinHash sequence per band, here called a tree, of which
-only the node at one depth is used.  Texts with equal sequences in a tree are
-compared.  Long sequences are precise but miss pairs, so their length, the same
-for all, is the longest at which a pair at the threshold meets in at least one
-tree with the wanted probability.
-
-The texts below a node are sorted together and compared exactly, as blocks of a
-matrix, with only counts and one link per text leaving the task: a group of a
-thousand near copies has half a million links, but a thousand rows.  A pair
-that meets in several trees counts in the first.  Exact copies are compared
-once, as one text.
+"""Joins documents whose sets of word n-grams are alike, through a forest of MinHash prefix tries.
+
+Each text has one label per tree: a sequence of short MinHash values.  Sorted,
+the labels of a tree form a trie, in which texts below one node share a prefix.
+The join starts at long prefixes, where nearly all texts that meet are alike,
+and compares them exactly.  The similarities it finds tell how many links of
+each kind must have been missed, and so how short prefixes have to become.  The
+join goes on there, with only the pairs that have not met yet, until the
+expected share of links found reaches the wanted recall.
+
+The texts below a node are compared as blocks of a matrix, with only counts and
+one link per text leaving the task: a group of a thousand near copies has half
+a million links, but a thousand rows.  A pair that meets in several trees
+counts in the first.  Exact copies are compared once, as one text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemap.operators.graph import components
 from lakemap.session import materialize
 
 TREES = 24
-LONGEST_PREFIX = 12
-RECALL = 0.9999
+LONGEST = 8  # values of a label; the first prefix that texts are joined by
+VALUE_BYTES = 2
+RECALL = 0.99999
+BANDS = 10  # into which links are counted by similarity
 BLOCK = 512  # texts of one node compared at once; a larger node is compared block by block
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_NO_TEXT = np.int64((1 << 63) - 1)
-
-
-def prefix_length(similarity: float, trees: int = TREES, recall: float = RECALL) -> int:
-    """The longest prefix at which a pair of this similarity meets in some tree with probability ``recall``."""
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity**length) ** trees < recall:
-        length -= 1
-    return length
 
 
 def shingles(text: str, words: int = 5) -> np.ndarray:
@@ -55,19 +50,39 @@ def shingles(text: str, words: int = 5) -> np.ndarray:
     return np.unique((runs ^ (runs >> np.uint64(32))) * _ODD)
 
 
-def tree_prefixes(runs: np.ndarray, length: int, trees: int = TREES) -> np.ndarray:
-    """One hash per tree of the first ``length`` MinHash values of the text in that tree."""
+def labels(runs: np.ndarray) -> bytes:
+    """The text's labels, one tree after another: ``LONGEST`` MinHash values each, of which 16 bits are kept."""
+    if not len(runs):
+        return b""
     dice = np.random.default_rng(20)
-    factors = dice.integers(0, 1 << 32, trees * length, dtype=np.uint32) | np.uint32(1)
-    offsets = dice.integers(0, 1 << 32, trees * length, dtype=np.uint32)
+    factors = dice.integers(0, 1 << 32, TREES * LONGEST, dtype=np.uint32) | np.uint32(1)
+    offsets = dice.integers(0, 1 << 32, TREES * LONGEST, dtype=np.uint32)
     values = (runs >> np.uint64(32)).astype(np.uint32)
-    least = np.full(trees * length, 0xFFFFFFFF, dtype=np.uint32)
+    least = np.full(TREES * LONGEST, 0xFFFFFFFF, dtype=np.uint32)
     for start in range(0, len(values), 1024):
         least = np.minimum(least, (factors[:, None] * values[start : start + 1024] + offsets[:, None]).min(axis=1))
-    prefixes = np.zeros(trees, dtype=np.uint64)
-    for value in least.reshape(trees, length).T:
-        prefixes = (prefixes ^ (prefixes >> np.uint64(31))) * _ODD + value
-    return (prefixes * _ODD).view(np.int64)
+    return ((least * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(np.uint16).tobytes()
+
+
+def _met(similarity: np.ndarray | float, length: int) -> np.ndarray | float:
+    """The probability that texts of this similarity share a prefix of ``length`` values in some tree."""
+    return 1 - (1 - similarity**length) ** TREES
+
+
+def next_length(found: list[int], length: int, similarity: float, recall: float = RECALL) -> int | None:
+    """The prefix length to go on with after ``length``, or None if the links found are enough.
+
+    ``found`` counts the links by bands of similarity from the threshold to 1.
+    Divided by the probability of being found, they estimate all links; one
+    more, right at the threshold, stands for those that no count shows.
+    """
+    bands = similarity + (1 - similarity) * np.arange(len(found)) / len(found)
+    links = np.array(found) / _met(bands, length)
+    links[0] += 1
+    for shorter in range(length, 0, -1):
+        if (links * _met(bands, shorter)).sum() >= recall * links.sum():
+            return shorter if shorter < length else None
+    return 1 if length > 1 else None
 
 
 def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -85,39 +100,63 @@ def common_sizes(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(rows: list[tuple], tree: int, low: int, high: int, similarity: float) -> Iterator[tuple[int, int, int]]:
-    """(text, its number of links, the smallest text connected to it) among the texts of one node, or between two of its blocks.
+def _prefixes(texts: list[tuple], length: int) -> np.ndarray:
+    """One hash per text and tree of the first ``length`` values of its label."""
+    values = np.frombuffer(b"".join(text[3] for text in texts), dtype=np.uint16).reshape(len(texts), TREES, LONGEST)
+    hashes = np.zeros((len(texts), TREES), dtype=np.uint64)
+    for at in range(length):
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * _ODD + values[:, :, at] + np.uint64(1)
+    return hashes
+
+
+def _not_yet_met(left: list[tuple], right: list[tuple], tree: int, length: int, before: int | None) -> np.ndarray:
+    """Which pairs share no longer prefix compared before, nor one of this length in an earlier tree."""
+    new = np.ones((len(left), len(right)), dtype=bool)
+    for size, trees in ((length, range(tree)), (before, range(tree, TREES if before else tree))):
+        if trees:
+            ours, theirs = _prefixes(left, size), _prefixes(right, size)
+            for other in trees:
+                new &= ours[:, other][:, None] != theirs[:, other]
+    return new
+
+
+def _links(
+    texts: list[tuple], tree: int, low: int, high: int, length: int, before: int | None, similarity: float
+) -> Iterator[tuple[bytes, list[int], bytes]]:
+    """(text, its links by band of similarity, the smallest text connected to it) among one node's texts, or between two of its blocks.
 
-    Each row is (text_hash, block, shingles, prefixes).
+    Each text is (text_id, block, shingles, labels).
     """
-    left = [row for row in rows if row[1] == low]
-    right = left if low == high else [row for row in rows if row[1] == high]
+    texts = sorted(texts, key=lambda text: text[0])
+    left = [text for text in texts if text[1] == low]
+    right = [text for text in texts if text[1] == high]
     if not left or not right:
         return
-    shared = common_sizes([r[2] for r in left], [r[2] for r in right])
-    sizes = [np.array([len(r[2]) for r in side], dtype=np.float32) for side in (left, right)]
-    alike = shared >= similarity * (sizes[0][:, None] + sizes[1] - shared) - 1e-3
-    prefixes = [np.stack([r[3] for r in side]) for side in (left, right)]
-    for earlier in range(tree):
-        alike &= prefixes[0][:, earlier][:, None] != prefixes[1][:, earlier]
+    new = _not_yet_met(left, right, tree, length, before)
     if low == high:
-        np.fill_diagonal(alike, False)
-    own, others = (np.array([r[0] for r in side]) for side in (left, right))
+        np.fill_diagonal(new, False)
+    rows, columns = np.flatnonzero(new.any(axis=1)), np.flatnonzero(new.any(axis=0))
+    if not len(rows):
+        return
+    left, right, new = [left[i] for i in rows], [right[i] for i in columns], new[np.ix_(rows, columns)]
+    shared = common_sizes([text[2] for text in left], [text[2] for text in right])
+    sizes = [np.array([len(text[2]) for text in side], dtype=np.float32) for side in (left, right)]
+    union = sizes[0][:, None] + sizes[1] - shared
+    alike = new & (shared >= similarity * union - 1e-3)
+    band = np.clip((shared / union - similarity) / max(1 - similarity, 1e-9) * BANDS, 0, BANDS - 1).astype(int)
+    counts = [np.stack([(alike & (band == b)).sum(axis=axis) for b in range(BANDS)], axis=1) for axis in (1, 0)]
+    place = {text[0]: at for at, text in enumerate(texts)}
+    own, others = (np.array([place[text[0]] for text in side]) for side in (left, right))
     roots, other_roots = own, others
     while True:  # every text takes the smallest text it is connected to here
-        new = np.minimum(roots, np.where(alike, other_roots, _NO_TEXT).min(axis=1))
-        other_new = new if low == high else np.minimum(other_roots, np.where(alike.T, new, _NO_TEXT).min(axis=1))
-        if (new == roots).all() and (other_new == other_roots).all():
+        further = np.minimum(roots, np.where(alike, other_roots, len(texts)).min(axis=1))
+        other_further = further if low == high else np.minimum(other_roots, np.where(alike.T, further, len(texts)).min(axis=1))
+        if (further == roots).all() and (other_further == other_roots).all():
             break
-        roots, other_roots = new, other_new
-    yield from _rows(own, alike.sum(axis=1), roots)
-    if low != high:
-        yield from _rows(others, alike.sum(axis=0), other_roots)
-
-
-def _rows(texts: np.ndarray, links: np.ndarray, roots: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    some = links > 0
-    return zip(texts[some].tolist(), links[some].tolist(), roots[some].tolist())
+        roots, other_roots = further, other_further
+    for side, links, ends in ((left, counts[0], roots), (right, counts[1], other_roots))[: 1 if low == high else 2]:
+        for at in np.flatnonzero(links.any(axis=1)):
+            yield side[at][0], links[at].tolist(), texts[ends[at]][0]
 
 
 def similar_documents(
@@ -139,8 +178,8 @@ def similar_documents(
     signed, grouped = _classes(documents, key, text, similarity, words)
     names = grouped.groupBy("component").agg(F.min("first").alias("class_id"))
     return (
-        signed.select("key", "text_hash")
-        .join(grouped.join(names, "component"), "text_hash")
+        signed.select("key", "text_id")
+        .join(grouped.join(names, "component"), "text_id")
         .select(F.col("key").alias(key), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
     )
 
@@ -155,58 +194,77 @@ def one_of_each_class(
     """
     _, grouped = _classes(documents, key, text, similarity, words)
     chosen = grouped.groupBy("component").agg(
-        F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_hash")).alias("chosen")
+        F.min(F.struct(F.col("first").isNull().alias("unnamed"), "first", "text_id")).alias("chosen")
     )
-    chosen = chosen.select(F.col("chosen.first").alias("chosen_key"), F.col("chosen.text_hash").alias("chosen_hash"))
-    rows = documents.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash")
-    )
-    same = F.col("key").eqNullSafe(F.col("chosen_key")) & (F.col("chosen_hash") == F.col("text_hash"))
-    return rows.join(chosen, same).dropDuplicates(["key", "text_hash"]).select("row.*")
+    chosen = chosen.select(F.col("chosen.first").alias("chosen_key"), F.col("chosen.text_id").alias("chosen_text"))
+    rows = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"), _text_id(F.col(text)).alias("text_id"))
+    same = F.col("key").eqNullSafe(F.col("chosen_key")) & (F.col("chosen_text") == F.col("text_id"))
+    return rows.join(chosen, same).dropDuplicates(["key", "text_id"]).select("row.*")
+
+
+def _text_id(text: Column) -> Column:
+    """What equal texts share: 128 bits, so that different ones do not among any number of documents."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
 def _classes(
     documents: DataFrame, key: str, text: str, similarity: float, words: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Every document's (key, text_hash), and every text's (text_hash, first, n_copies, n_links, component)."""
-    length = prefix_length(similarity)
+    """Every document's (key, text_id), and every text's (text_id, first, n_copies, n_links, component)."""
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text")
+        "text_id", _text_id(F.col("text"))
     )
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = [shingles(t, words) for t in batch["text"]]
-            prefixes = [tree_prefixes(r, length) if len(r) else np.empty(0, dtype=np.int64) for r in runs]
-            yield pd.DataFrame({"key": batch["key"], "text_hash": batch["text_hash"], "prefixes": prefixes})
+            yield batch.drop(columns="text").assign(labels=[labels(shingles(t, words)) for t in batch["text"]])
 
     kind = rows.schema["key"].dataType.simpleString()
-    signed = materialize(rows.mapInPandas(sign, f"key {kind}, text_hash long, prefixes array<long>"))
+    signed = materialize(rows.mapInPandas(sign, f"key {kind}, text_id binary, labels binary"))
     texts = materialize(
-        signed.groupBy("text_hash").agg(
-            F.min("key").alias("first"), F.count(F.lit(1)).alias("n_copies"), F.min("prefixes").alias("prefixes")
+        signed.groupBy("text_id").agg(
+            F.min("key").alias("first"), F.count(F.lit(1)).alias("n_copies"), F.min("labels").alias("labels")
         )
     )
-    found = materialize(_compare(rows, texts, similarity, words))
-    classes = components(found.select(F.col("text_hash").alias("Source"), F.col("other").alias("Target")))
+    levels, length, before = [], LONGEST, None
+    while length:
+        levels.append(materialize(_compare(rows, texts, length, before, similarity, words)))
+        found = reduce(DataFrame.unionAll, levels)
+        counts = found.agg(*[F.coalesce(F.sum(F.get("links", F.lit(b))), F.lit(0)) for b in range(BANDS)]).first()
+        before, length = length, next_length(list(counts), length, similarity)
+    classes = components(found.select(F.col("text_id").alias("Source"), F.col("other").alias("Target")))
     linked = (
-        found.groupBy("text_hash")
-        .agg(F.sum("links").alias("n_links"))
-        .join(classes.select(F.col("table_name").alias("text_hash"), "component"), "text_hash")
+        found.groupBy("text_id")
+        .agg(F.sum(F.aggregate("links", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n_links"))
+        .join(classes.select(F.col("table_name").alias("text_id"), "component"), "text_id")
     )
-    grouped = texts.drop("prefixes").join(linked, "text_hash", "left").withColumn(
-        "component", F.coalesce("component", "text_hash")
+    grouped = texts.drop("labels").join(linked, "text_id", "left").withColumn(
+        "component", F.coalesce("component", "text_id")
     )
     return signed, grouped
 
 
-def _compare(rows: DataFrame, texts: DataFrame, similarity: float, words: int) -> DataFrame:
-    """(text_hash, links, other) from every trie node that holds several texts."""
-    places = texts.select("text_hash", F.posexplode("prefixes").alias("tree", "prefix"))
+def _compare(
+    rows: DataFrame, texts: DataFrame, length: int, before: int | None, similarity: float, words: int
+) -> DataFrame:
+    """(text_id, links, other) from every node at depth ``length`` whose texts did not all meet at depth ``before``."""
+
+    def prefix(size: int) -> Column:
+        return F.substring("labels", F.col("tree") * (LONGEST * VALUE_BYTES) + 1, F.lit(size * VALUE_BYTES))
+
+    places = (
+        texts.where(F.octet_length("labels") > 0)
+        .select("text_id", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+        .select("text_id", "tree", prefix(length).alias("prefix"), F.xxhash64(prefix(before or 0)).alias("child"))
+    )
+    several = F.col("n") > 1 if before is None else F.col("first_child") < F.col("last_child")
     nodes = (
         places.groupBy("tree", "prefix")
-        .agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_hash")).alias("members"))
-        .where("n > 1")
+        .agg(
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("text_id")).alias("members"),
+            F.min("child").alias("first_child"), F.max("child").alias("last_child"),
+        )
+        .where(several)
         # nodes of several trees with the same members are compared in the first
         .groupBy("members", "n")
         .agg(F.min(F.struct("tree", "prefix")).alias("node"))
@@ -214,33 +272,32 @@ def _compare(rows: DataFrame, texts: DataFrame, similarity: float, words: int) -
     )
     asked = (
         places.join(nodes, ["tree", "prefix"])
-        .groupBy("text_hash")
+        .groupBy("text_id")
         .agg(F.collect_list(F.struct("tree", "prefix", "n")).alias("nodes"))
-        .join(texts.select("text_hash", "first", "prefixes"), "text_hash")
-        .withColumnRenamed("text_hash", "asked_hash")
+        .join(texts.select("text_id", "first", "labels"), "text_id")
+        .withColumnRenamed("text_id", "asked_id")
     )
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield batch.drop(columns="text").assign(runs=[shingles(t, words).tobytes() for t in batch["text"]])
 
-    same = (F.col("text_hash") == F.col("asked_hash")) & F.col("key").eqNullSafe(F.col("first"))
+    same = (F.col("text_id") == F.col("asked_id")) & F.col("key").eqNullSafe(F.col("first"))
     fetched = (
         rows.join(asked, same)
-        .select("text_hash", "nodes", "prefixes", "text")
+        .select("text_id", "nodes", "labels", "text")
         .mapInPandas(
-            shingle,
-            "text_hash long, nodes array<struct<tree: int, prefix: long, n: long>>, prefixes array<long>, runs binary",
+            shingle, "text_id binary, nodes array<struct<tree: int, prefix: binary, n: long>>, labels binary, runs binary"
         )
     )
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = (
-        fetched.select("text_hash", "prefixes", "runs", F.inline("nodes"))
-        .withColumn("block", F.pmod(F.xxhash64("text_hash"), blocks).cast("int"))
+        fetched.select("text_id", "labels", "runs", F.inline("nodes"))
+        .withColumn("block", F.pmod(F.xxhash64("text_id"), blocks).cast("int"))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "tree", "prefix", F.least("block", "other_block").alias("low"), F.greatest("block", "other_block").alias("high"),
-            "text_hash", "block", "runs", "prefixes",
+            "text_id", "block", "runs", "labels",
         )
     )
     task = ["tree", "prefix", "low", "high"]
@@ -252,13 +309,15 @@ def _compare(rows: DataFrame, texts: DataFrame, similarity: float, words: int) -
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = []
         for (tree, _, low, high), members in groupby(rows_of(batches), key=lambda row: row[:4]):
-            texts_here = {row[4]: (*row[4:6], np.frombuffer(row[6], dtype=np.uint64), row[7]) for row in members}
-            done += _links(list(texts_here.values()), tree, low, high, similarity)
+            here = {row[4]: (*row[4:6], np.frombuffer(row[6], dtype=np.uint64), row[7]) for row in members}
+            done += _links(list(here.values()), tree, low, high, length, before, similarity)
             if len(done) > 10_000:
-                yield pd.DataFrame(done, columns=["text_hash", "links", "other"])
+                yield pd.DataFrame(done, columns=["text_id", "links", "other"])
                 done = []
-        yield pd.DataFrame(done, columns=["text_hash", "links", "other"])
+        yield pd.DataFrame(done, columns=["text_id", "links", "other"])
 
     return (
-        dealt.repartition(*task).sortWithinPartitions(*task).mapInPandas(link, "text_hash long, links long, other long")
+        dealt.repartition(*task)
+        .sortWithinPartitions(*task)
+        .mapInPandas(link, "text_id binary, links array<long>, other binary")
     )

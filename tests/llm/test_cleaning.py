@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemap.llm.lines import drop_repeated_lines
-from lakemap.llm import quality
+from lakemap.llm import quality, similar
 from lakemap.llm.quality import by_labels, largest, resample
 from lakemap.llm.repeats import remove_repeats, suffix_array
-from lakemap.llm.similar import prefix_length, similar_documents
+from lakemap.llm.similar import next_length, similar_documents
 
 SCHEMA = "doc_id long, text string, key string, place long"  # the last two clash with names used inside
 
@@ -148,9 +148,42 @@ def test_similar_documents_equal_all_pairs(spark):
         assert of_class[one] == min(k for k, t in texts.items() if t in reached and k is not None)
 
 
-def test_prefix_is_the_longest_that_reaches_the_recall():
-    length = prefix_length(0.8, 24, 0.9999)
-    assert 1 - (1 - 0.8**length) ** 24 >= 0.9999 > 1 - (1 - 0.8 ** (length + 1)) ** 24
+def test_prefixes_shorten_until_the_recall_is_reached():
+    def met(likeness, length):
+        return 1 - (1 - likeness**length) ** similar.TREES
+
+    length = next_length([0] * 10, 8, 0.8, 0.9999)
+    assert met(0.8, length) >= 0.9999 > met(0.8, length + 1)
+    assert next_length([0] * 10, length, 0.8, 0.9999) is None
+    assert next_length([0] * 9 + [10**6], 8, 0.8, 0.9999) is None
+    assert next_length([10**6] + [0] * 9, 8, 0.8, 0.9999) == length
+    assert length < next_length([200] + [0] * 8 + [10**4], 8, 0.8, 0.9999) < 8
+    assert next_length([5] * 10, 1, 0.1, 0.9999) is None
+
+
+def test_forest_finds_every_link_of_a_planted_set(spark, monkeypatch):
+    """Groups whose members lie at, above and below the threshold; blocks are small, so that nodes span several."""
+    monkeypatch.setattr(similar, "BLOCK", 16)
+    dice = random.Random(8)
+    rows = []
+    for group in range(30):
+        base = _words(dice, 120)
+        for _ in range(40):
+            words = list(base)
+            for _ in range(dice.randrange(4)):
+                words[dice.randrange(120)] = f"edit{dice.randrange(3)}"
+            rows.append((len(rows), " ".join(words)))
+    sets = {text: {tuple(text.split()[i : i + 5]) for i in range(116)} for _, text in rows}
+    groups = defaultdict(set)
+    for at, text in rows:
+        groups[at // 40].add(text)
+    want = {
+        a: sum(a != b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) for b in group)
+        for group in groups.values() for a in group
+    }
+    assert sum(want.values()) > 5_000
+    got = {r["doc_id"]: r["n_links"] for r in similar_documents(_documents(spark, rows)).collect()}
+    assert got == {key: want[text] for key, text in rows}
 
 
 def test_held_out_documents_are_told_apart(spark):

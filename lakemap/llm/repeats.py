@@ -166,13 +166,14 @@ def find_repeats(rows: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
     """Where repeats start: (key, text_hash, runs of (first, windows)) for rows (key, text_hash, body)."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         for batch in batches:
-            found = [
-                (key, text_hash, *span)
-                for key, text_hash, body in zip(batch["key"], batch["text_hash"], batch["body"])
-                for span in spans_of(body, length)
-            ]
-            yield pd.DataFrame(found, columns=["key", "text_hash", "anchor", "content", "start", "size"])
+            for key, text_hash, body in zip(batch["key"], batch["text_hash"], batch["body"]):
+                found += [(key, text_hash, *span) for span in spans_of(body, length)]
+                if len(found) > 20_000:  # a whole batch can have a million
+                    yield pd.DataFrame(found, columns=["key", "text_hash", "anchor", "content", "start", "size"])
+                    found = []
+        yield pd.DataFrame(found, columns=["key", "text_hash", "anchor", "content", "start", "size"])
 
     kind = rows.schema["key"].dataType.simpleString()
     long_rows = rows.where(F.octet_length("body") >= length)

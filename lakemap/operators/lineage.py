@@ -18,14 +18,6 @@ from lakemap.functions import text
 EDGE_COLUMNS = ("Source", "Target")
 
 
-def _lower_all(df: DataFrame) -> DataFrame:
-    """Lower-case every string column, keeping names and order."""
-    return df.select(
-        [F.lower(F.col(f.name)).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
-         for f in df.schema.fields]
-    )
-
-
 def bronze_stage(scripts: DataFrame) -> DataFrame:
     """Every reference of every bronze script, one row per occurrence (date words kept).
 
@@ -44,15 +36,17 @@ def layer_stage(scripts: DataFrame, layer: str) -> DataFrame:
 
 
 def layer_report(scripts: DataFrame, layer: str, refs: Column) -> DataFrame:
-    """One row per script of ``layer`` and element of ``refs`` (``explode_outer``)."""
+    """One row per script of ``layer`` and element of ``refs`` (``explode_outer``), lower-cased.
+
+    A text is lower-cased before its row is repeated for each reference.
+    """
     prefix = layer.capitalize()
-    df = scripts.where(F.col("layer") == layer).select(
-        F.col("path").alias(f"{prefix}Path"),
-        F.concat(F.lit(layer + "."), F.col("name")).alias(f"{prefix}TableName"),
-        F.col("sql_text").alias(f"{prefix}Query"),
-        F.explode_outer(refs).alias("tables_from"),
+    return scripts.where(F.col("layer") == layer).select(
+        F.lower("path").alias(f"{prefix}Path"),
+        F.lower(F.concat(F.lit(layer + "."), F.col("name"))).alias(f"{prefix}TableName"),
+        F.lower("sql_text").alias(f"{prefix}Query"),
+        F.explode_outer(F.transform(refs, F.lower)).alias("tables_from"),
     )
-    return _lower_all(df)
 
 
 def bronze_source_candidates(scripts: DataFrame) -> DataFrame:

@@ -23,9 +23,13 @@ def _quote(name: str) -> str:
 
 
 def write_version(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` to a new version folder of table ``name`` under ``root``; return its path."""
+    """Write ``df`` to a new version folder of table ``name`` under ``root``; return its path.
+
+    Stage tables repeat a script's text for each of its references.  Zstandard
+    finds repeats far apart, so a text costs its size about once.
+    """
     path = f"{root.rstrip('/')}/{name}/v_{run_id()}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pathlib
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from lakemap.operators import reports
+from lakemap.operators import lineage, reports
 from lakemap.operators.strict import strict_refs
 from lakemap.session import tables_output
-from lakemap.sources.sinks import read_stored, replace_tables, write_layer_json
+from lakemap.sources.sinks import read_stored, replace_table, replace_tables, write_layer_json
 
 
 def test_inputs_called_alike_have_outputs_of_their_own(spark):
@@ -57,3 +60,14 @@ def test_strict_references_with_long_literals_and_accents(spark):
     text = f"select '{'x' * 100_000}', 'it''s from gold.no' from gold.café join silver.b on 1 = 1"
     row = spark.createDataFrame([(text,)], "sql_text string").select(strict_refs("sql_text").alias("refs")).first()
     assert row["refs"] == ["gold.café", "silver.b"]
+
+
+def test_stored_stage_keeps_a_repeated_text_small(spark, scratch):
+    # A script made up for the test: 300 tables read, and 60,000 characters that do not repeat within it.
+    noise = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz", k=60_000))
+    sql = f"select '{noise}' from " + " join ".join(f"silver.t{i}" for i in range(300))
+    scripts = spark.createDataFrame([("gold", "big", "/Big.sql", sql)], "layer string, name string, path string, sql_text string")
+    stored = replace_table(lineage.layer_stage(scripts, "gold"), scratch, "one_big_stage")
+    assert stored.where(F.col("GoldQuery") == sql).count() == 300
+    size = sum(p.stat().st_size for p in pathlib.Path(scratch).rglob("*.parquet"))
+    assert size < 10 * len(sql)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from lakemap.operators import graph
@@ -54,6 +56,33 @@ def test_approx_downstream_close(edges):
             assert abs(rows[v] - exact) <= 0.05 * exact
 
 
+def test_approx_downstream_on_built_graphs(spark):
+    # Graphs made up for the test: tables before, in, after and apart from a large cycle, and one without any cycle.
+    draw = random.Random(11)
+    ring = [(f"silver.r{i}", f"silver.r{(i + 1) % 60}") for i in range(60)]
+    loose = [(f"{a}{draw.randrange(40)}", f"{b}{draw.randrange(40)}") for a, b in ("se", "ex", "xg", "sg") for _ in range(50)]
+    tied = [(f"e{draw.randrange(40)}", f"silver.r{draw.randrange(60)}") for _ in range(9)] + [
+        (f"silver.r{draw.randrange(60)}", f"x{draw.randrange(40)}") for _ in range(9)
+    ]
+    for built in (ring + loose + tied, loose):
+        built = sorted(set(built))
+        got = graph.approx_downstream(spark.createDataFrame(built, "Source string, Target string")).collect()
+        assert {r.table_name for r in got} == set(graphmodel.nodes(built))
+        for r in got:
+            exact = len(graphmodel.bfs(built, r.table_name))
+            assert abs(r.approx_downstream - exact) <= 0.05 * exact
+
+
+def test_approx_downstream_sends_no_sketches_around_a_hub_cycle(spark, monkeypatch):
+    sent = []
+    sketched = graph._sketched_reach
+    monkeypatch.setattr(graph, "_sketched_reach", lambda e, lg_k: sent.append(e.count()) or sketched(e, lg_k))
+    ring = [(f"silver.r{i}", f"silver.r{(i + 1) % 9}") for i in range(9)] + [("erp", "silver.r0"), ("silver.r4", "gold.g")]
+    got = {tuple(r) for r in graph.approx_downstream(spark.createDataFrame(ring, "Source string, Target string")).collect()}
+    assert got == {(f"silver.r{i}", 10.0) for i in range(9)} | {("erp", 10.0), ("gold.g", 0.0)}
+    assert sent == [0]
+
+
 def test_depth_roots_and_reach(edges):
     depth = {r.table_name: r.depth for r in graph.lineage_depth(edges).collect()}
     assert depth["erp"] == 0 and depth["crm"] == 0 and depth["island.one"] == 0

@@ -38,6 +38,15 @@ def test_near_duplicates_match_brute_force(spark):
         assert abs(got[k] - j) < 1e-12
 
 
+def test_scripts_that_share_half_their_tokens_are_no_candidates(spark):
+    # Token sets made up for the test: any two share 60 of 120 tokens, except one pair that differs in a single token.
+    rows = [(i, [f"common{j}" for j in range(60)] + [f"own{i}_{j}" for j in range(30)]) for i in range(150)]
+    rows.append((150, rows[0][1][:-1] + ["other"]))
+    found = learn._candidates(spark.createDataFrame(rows, "id long, tokens array<string>"), 0.9).collect()
+    assert (0, 150) in {tuple(r) for r in found}
+    assert len(found) < 100
+
+
 def test_strict_refs(spark):
     cases = [
         ("SELECT * FROM bronze.a, bronze.b WHERE x = 'from gold.fake'", ["bronze.a", "bronze.b"]),

@@ -9,6 +9,8 @@ from lakemap.functions import text
 from lakemap.operators.lineage import built_tables
 from lakemap.session import materialize
 
+PAIRS = 1 << 20  # pairs of tables that one task adds up
+
 
 def read_together(scripts: DataFrame, min_scripts: int = 10) -> DataFrame:
     """Pairs of lake tables that at least ``min_scripts`` scripts both read: table_a, table_b, n_scripts, overlap.
@@ -18,29 +20,38 @@ def read_together(scripts: DataFrame, min_scripts: int = 10) -> DataFrame:
     ``sql_text``.  Tables that too few scripts read can't be in a pair and go
     first.  Scripts that read the same of the others count together, so copies
     of a script don't repeat its pairs, and pairs are added up before they are
-    exchanged.
+    exchanged, with numbers for the tables' names.  Lists are dealt out by the pairs they make, not by their size,
+    so a task adds up about ``PAIRS`` of them at most.
     """
     reads = materialize(scripts.select("script_id", F.explode(text.layer_refs(text.extract_refs("sql_text"))).alias("ref")))
-    readers = materialize(reads.groupBy("ref").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_scripts))
-    lists = (
-        reads.join(readers, "ref", "left_semi")
+    counts = reads.groupBy("ref").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_scripts)
+    readers = materialize(counts.select(F.monotonically_increasing_id().alias("id"), "ref", "n"))
+    lists = materialize(
+        reads.join(readers.select("id", "ref"), "ref")
         .groupBy("script_id")
-        .agg(F.array_sort(F.collect_list("ref")).alias("refs"))
-        .where(F.size("refs") > 1)
-        .groupBy("refs")
+        .agg(F.array_sort(F.collect_list("id")).alias("ids"))
+        .where(F.size("ids") > 1)
+        .groupBy("ids")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    firsts = lists.select("n", "refs", F.posexplode("refs").alias("at", "table_a"))
+    size = F.size("ids").cast("long")
+    n_pairs = lists.agg(F.sum(F.floor(size * (size - 1) / 2))).first()[0] or 0
+    firsts = lists.repartition(int(n_pairs // PAIRS) + 1, "ids").select("n", "ids", F.posexplode("ids").alias("at", "a"))
     pairs = (
-        firsts.select("n", "table_a", F.explode(F.slice("refs", F.col("at") + 2, F.size("refs"))).alias("table_b"))
-        .groupBy("table_a", "table_b")
+        firsts.select("n", "a", F.explode(F.slice("ids", F.col("at") + 2, F.size("ids"))).alias("b"))
+        .groupBy("a", "b")
         .agg(F.sum("n").alias("n_scripts"))
         .where(F.col("n_scripts") >= min_scripts)
     )
     return (
-        pairs.join(readers.toDF("table_a", "n_a"), "table_a")
-        .join(readers.toDF("table_b", "n_b"), "table_b")
-        .select("table_a", "table_b", "n_scripts", (F.col("n_scripts") / (F.col("n_a") + F.col("n_b") - F.col("n_scripts"))).alias("overlap"))
+        pairs.join(readers.toDF("a", "ref_a", "n_a"), "a")
+        .join(readers.toDF("b", "ref_b", "n_b"), "b")
+        .select(
+            F.least("ref_a", "ref_b").alias("table_a"),
+            F.greatest("ref_a", "ref_b").alias("table_b"),
+            "n_scripts",
+            (F.col("n_scripts") / (F.col("n_a") + F.col("n_b") - F.col("n_scripts"))).alias("overlap"),
+        )
     )
 
 

@@ -74,6 +74,21 @@ def test_names_are_qualified_as_by_reading_letter_by_letter(spark):
         assert row["twice"] == row["once"]
 
 
+def test_pairs_of_tables_are_added_up_in_many_tasks(spark, monkeypatch):
+    # Scripts made up for the test: twelve read the same 40 tables, twelve others those and 10 more.
+    texts = ["select 1 from " + " join ".join(f"silver.t{i:02}" for i in range(n)) for n in (40, 50)]
+    scripts = spark.createDataFrame([(i, texts[i % 2]) for i in range(24)], "script_id long, sql_text string")
+    monkeypatch.setattr(tables, "PAIRS", 100)
+    dealt = []
+    deal = type(scripts).repartition
+    monkeypatch.setattr(type(scripts), "repartition", lambda df, n, *cols: dealt.append(n) or deal(df, n, *cols))
+    got = {(r.table_a, r.table_b): (r.n_scripts, r.overlap) for r in tables.read_together(scripts).collect()}
+    assert dealt == [(40 * 39 // 2 + 50 * 49 // 2) // 100 + 1]
+    assert len(got) == 50 * 49 // 2
+    assert got["silver.t00", "silver.t39"] == (24, 1.0)
+    assert got["silver.t00", "silver.t49"] == (12, 0.5)
+
+
 def test_every_script_counts_in_full_for_pairs(spark):
     wide = "select 1 " + " ".join(f"join silver.t{i:03}" for i in range(150))
     rows = [(i, wide) for i in range(6)] + [(10 + i, f"{wide} join gold.own{i}") for i in range(6)]

@@ -52,6 +52,17 @@ def _numbered(names: DataFrame) -> DataFrame:
     return dealt.withColumn("place", place).join(offsets, "part").select("start", (F.col("offset") + F.col("place")).alias("id"))
 
 
+def _by_number(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arcs as (Source, Target) with a number for each name, and those numbers as (start, id).
+
+    Jobs that send all arcs in every round exchange far less this way.
+    """
+    e = _materialize(arcs(edges))
+    ids = _materialize(_numbered(e.select(F.explode(F.array("src", "dst")).alias("node"))))
+    numbered = e.join(ids.toDF("src", "Source"), "src").join(ids.toDF("dst", "Target"), "dst").select("Source", "Target")
+    return _materialize(numbered), ids
+
+
 def _reached_by(e: DataFrame, ids: DataFrame) -> Iterator[DataFrame]:
     """After each round the state (node, bucket, bits, n, distance): which starts lead to each node so far.
 
@@ -270,17 +281,19 @@ def cycles(edges: DataFrame) -> DataFrame:
     and is found.  Other components lie between nodes of equal pairs of labels,
     so arcs between different pairs go, and the rest is labelled again.  Labels
     are in random order, so that many components of a long chain are found in
-    each round.  State is one row per node of the trimmed core.
+    each round.  State is one row per node of the trimmed core, and names only
+    come back at the end.
     """
-    found = edges.sparkSession.createDataFrame([], "node string, label string")
-    left = cycle_core(edges)
+    found = edges.sparkSession.createDataFrame([], "node long, label long")
+    numbered, ids = _by_number(edges)
+    left = cycle_core(numbered)
     loops = _materialize(arcs(edges).where("src = dst").select(F.col("src").alias("node")))
     while not left.isEmpty():
         e = _materialize(arcs(left))
         own = _materialize(
             e.select(F.explode(F.array("src", "dst")).alias("node"))
             .distinct()
-            .withColumn("label", F.concat(F.hex(F.xxhash64("node")), "node"))
+            .withColumn("label", F.xxhash64("node"))  # different for every number
         )
         before = _least_reaching(e, own)
         after = _least_reaching(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")), own)
@@ -293,6 +306,7 @@ def cycles(edges: DataFrame) -> DataFrame:
             .where("src_pair = dst_pair")
         )
         left = cycle_core(rest.select(F.col("src").alias("Source"), F.col("dst").alias("Target")))
+    found = _materialize(found.join(ids, found["node"] == ids["id"]).select(F.col("start").alias("node"), "label"))
     sizes = found.groupBy("label").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
     alone = F.col("size") == 1
     members = found.join(sizes, "label").select(F.col("node").alias("table_name"), "component", "size")
@@ -314,12 +328,13 @@ def pagerank(
     ``steps`` iterations are chained per written round; rounds stop when no
     value moved by more than ``tol`` (relative) over a round.
     """
-    all_nodes = _materialize(nodes(edges))
+    numbered, ids = _by_number(edges)
+    all_nodes = ids.select(F.col("id").alias("node"))
     n = all_nodes.count()
     if not n:
-        return all_nodes.select(F.col("node").alias("table_name"), F.lit(0.0).alias("rank"))
+        return ids.select(F.col("start").alias("table_name"), F.lit(0.0).alias("rank"))
     base = 1.0 / n
-    e = arcs(edges)
+    e = arcs(numbered)
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weights = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
     fed = e.select(F.col("dst").alias("node")).distinct()
@@ -353,7 +368,7 @@ def pagerank(
     roots_x = all_nodes.join(fed, "node", "left_anti").select("node", F.lit(base).alias("x"))
     full = x.unionByName(roots_x)
     total = full.agg(F.sum("x")).first()[0]
-    return full.select(F.col("node").alias("table_name"), (F.col("x") / F.lit(total)).alias("rank"))
+    return full.join(ids.toDF("table_name", "node"), "node").select("table_name", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def _led_to(e: DataFrame, start: str) -> DataFrame:

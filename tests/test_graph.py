@@ -83,6 +83,17 @@ def test_approx_downstream_sends_no_sketches_around_a_hub_cycle(spark, monkeypat
     assert sent == [0]
 
 
+def test_rounds_exchange_numbers_and_not_names(spark, edges, monkeypatch):
+    written = []
+    write = graph._materialize
+    monkeypatch.setattr(graph, "_materialize", lambda df: written.append(df.dtypes) or write(df))
+    graph.pagerank(edges).collect()
+    assert sum(("x", "double") in kinds and ("node", "bigint") in kinds for kinds in written) > 1
+    written.clear()
+    graph.cycles(edges).collect()
+    assert sum(("node", "bigint") in kinds and ("label", "bigint") in kinds for kinds in written) > 1
+
+
 def test_depth_roots_and_reach(edges):
     depth = {r.table_name: r.depth for r in graph.lineage_depth(edges).collect()}
     assert depth["erp"] == 0 and depth["crm"] == 0 and depth["island.one"] == 0

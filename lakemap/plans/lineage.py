@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from lakemap.operators import lineage, reports
 from lakemap.operators.catalog import schema_problems
-from lakemap.plans.inputs import EDGES_CTE_SQL, LAKE_REFS_CTES_SQL, lake_script_files, unique_lake_scripts
+from lakemap.plans.inputs import EDGES_CTE_SQL, LAKE_REFS_CTES_SQL, lake_script_files
 from lakemap.session import materialize, tables_output
 from lakemap.sources.sinks import read_stored, replace_table, replace_tables
+from lakemap.sources.tables import distinct_scripts, scripts_by_size
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +28,21 @@ def table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lineage.bronze_stage(unique_lake_scripts(spark, tables_dir, ("bronze",)))
+    return lineage.bronze_stage(distinct_scripts(lake_script_files(spark, tables_dir, ("bronze",))))
 
 
 def layer_stage(spark: SparkSession, tables_dir: str, layer: str) -> DataFrame:
-    return lineage.layer_stage(unique_lake_scripts(spark, tables_dir, (layer,)), layer)
+    return lineage.layer_stage(scripts_by_size(lake_script_files(spark, tables_dir, (layer,))), layer)
+
+
+def _store_stage(stage: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace stored table ``name`` with ``stage`` and return ``stage``.
+
+    Reading the stored files back would put many into one part, and a caller
+    that writes the rows would then write most texts once per reference.
+    """
+    replace_table(stage, root, name)
+    return stage
 
 
 def bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +71,7 @@ def silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layer references of every gold script, stored as ``gold_tables``."""
-    return replace_table(layer_stage(spark, tables_dir, "gold"), tables_output(spark, tables_dir), "gold_tables")
+    return _store_stage(layer_stage(spark, tables_dir, "gold"), tables_output(spark, tables_dir), "gold_tables")
 
 
 def lineage_from_stages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemap.operators import lineage, reports
 from lakemap.operators.strict import strict_refs
+from lakemap.plans import lineage as lineage_jobs
 from lakemap.session import tables_output
 from lakemap.sources.sinks import read_stored, replace_table, replace_tables, write_layer_json
 
@@ -71,3 +72,21 @@ def test_stored_stage_keeps_a_repeated_text_small(spark, scratch):
     assert stored.where(F.col("GoldQuery") == sql).count() == 300
     size = sum(p.stat().st_size for p in pathlib.Path(scratch).rglob("*.parquet"))
     assert size < 10 * len(sql)
+
+
+@pytest.mark.parametrize("layer", ["gold"])
+def test_a_written_stage_keeps_each_repeated_text_once(spark, scratch, layer):
+    # Scripts made up for the test: each has 40,000 characters that do not repeat within it, and reads 10 tables.
+    draw = random.Random(7)
+    reads = " join ".join(f"silver.t{i}" for i in range(10))
+    texts = [f"select '{''.join(draw.choices('abcdefghijklmnopqrstuvwxyz', k=40_000))}' from {reads}" for _ in range(200)]
+    rows = [(i, layer, f"s{i}.sql", f"/s{i}.sql", text) for i, text in enumerate(texts)] + [(200, layer, "no.sql", "/no.sql", None)]
+    scripts = spark.createDataFrame(rows, "script_id long, layer string, file_name string, path string, sql_text string")
+    scripts.unionByName(scripts.limit(5)).write.parquet(f"{scratch}/scripts.parquet")
+    stage = getattr(lineage_jobs, f"{layer}_tables")(spark, scratch)
+    stage.write.option("compression", "snappy").parquet(f"{scratch}/copy")
+    assert sum(f.stat().st_size for f in pathlib.Path(scratch, "copy").glob("*.parquet")) < 2 * sum(map(len, texts))
+    copy = spark.read.parquet(f"{scratch}/copy")
+    stored = read_stored(spark, tables_output(spark, scratch), f"{layer}_tables")
+    assert copy.count() == 200 * 10 + 1
+    assert copy.exceptAll(stored).isEmpty() and stored.exceptAll(copy).isEmpty()

@@ -66,7 +66,7 @@ def bronze_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layer references of every silver script, stored as ``silver_tables``."""
-    return replace_table(layer_stage(spark, tables_dir, "silver"), tables_output(spark, tables_dir), "silver_tables")
+    return _store_stage(layer_stage(spark, tables_dir, "silver"), tables_output(spark, tables_dir), "silver_tables")
 
 
 def gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

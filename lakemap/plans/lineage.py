@@ -14,7 +14,7 @@ from lakemap.operators.catalog import schema_problems
 from lakemap.plans.inputs import EDGES_CTE_SQL, LAKE_REFS_CTES_SQL, lake_script_files
 from lakemap.session import materialize, tables_output
 from lakemap.sources.sinks import read_stored, replace_table, replace_tables
-from lakemap.sources.tables import distinct_scripts, scripts_by_size
+from lakemap.sources.tables import scripts_by_size
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def table_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lineage.bronze_stage(distinct_scripts(lake_script_files(spark, tables_dir, ("bronze",))))
+    return lineage.bronze_stage(scripts_by_size(lake_script_files(spark, tables_dir, ("bronze",))))
 
 
 def layer_stage(spark: SparkSession, tables_dir: str, layer: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _store_stage(stage: DataFrame, root: str, name: str) -> DataFrame:
 
 def bronze_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reference of every bronze script, stored as ``bronze_tables``."""
-    return replace_table(bronze_stage(spark, tables_dir), tables_output(spark, tables_dir), "bronze_tables")
+    return _store_stage(bronze_stage(spark, tables_dir), tables_output(spark, tables_dir), "bronze_tables")
 
 
 def bronze_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

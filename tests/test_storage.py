@@ -74,7 +74,7 @@ def test_stored_stage_keeps_a_repeated_text_small(spark, scratch):
     assert size < 10 * len(sql)
 
 
-@pytest.mark.parametrize("layer", ["silver", "gold"])
+@pytest.mark.parametrize("layer", ["bronze", "silver", "gold"])
 def test_a_written_stage_keeps_each_repeated_text_once(spark, scratch, layer):
     # Scripts made up for the test: each has 40,000 characters that do not repeat within it, and reads 10 tables.
     draw = random.Random(7)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from lakemap.sources import files
 from lakemap.streaming.objects import blob_stream_ingest
 
@@ -45,6 +48,16 @@ def test_scan_scripts_keeps_every_script_file(spark, scratch):
     }
 
 
+def test_scripts_of_one_large_folder_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "TASK_FILES", 10)
+    for i in range(60):
+        _write(scratch, f"mnt/ddl/p/Gold/{i}.sql", b"SELECT 1")
+    monkeypatch.setattr(files, "_list", lambda *a, **k: pytest.fail("all files are listed on the driver"))
+    scripts = files.scan_scripts(spark, scratch)
+    assert scripts.groupBy(F.spark_partition_id()).count().count() > 5
+    assert sorted(int(r["name"]) for r in scripts.select("name").collect()) == list(range(60))
+
+
 def test_scan_objects_prefix_and_snapshot_round_trip(spark, scratch):
     store = os.path.join(scratch, "store")
     objects = {

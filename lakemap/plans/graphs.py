@@ -8,13 +8,12 @@ from lakemap.operators import catalog, graph, lineage
 from lakemap.plans import catalog as catalog_jobs
 from lakemap.plans.inputs import lake_script_files
 from lakemap.plans.lineage import edges
-from lakemap.session import checkpoint_dir
+from lakemap.session import materialize
 
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lake's edge list, extracted once and checkpointed for iterative use."""
-    checkpoint_dir(spark)
-    return edges(spark, tables_dir).checkpoint(eager=True)
+    """The lake's edge list, extracted once and written for iterative use."""
+    return materialize(edges(spark, tables_dir))
 
 
 def upstream_closure(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,17 @@ def test_cycles(edges):
     assert got["silver.c"] == ("silver.c", 1)
 
 
+def test_a_long_tail_does_not_send_all_arcs_of_a_cycle_again(spark, monkeypatch):
+    written = []
+    write = graph._materialize
+    monkeypatch.setattr(graph, "_materialize", lambda df: written.append(df.columns) or write(df))
+    tail = [(i, i + 1) for i in range(100, 112)]
+    pairs = [(i, (i + 1) % 40) for i in range(40)] + [(39, 100), *tail]
+    core = graph.cycle_core(spark.createDataFrame(pairs, "Source long, Target long"))
+    assert {tuple(r) for r in core.collect()} >= set(pairs[:40])
+    assert len(written) <= 3
+
+
 def test_pagerank(edges):
     got = {r.table_name: r.rank for r in graph.pagerank(edges).collect()}
     exact = graphmodel.pagerank(EDGES)

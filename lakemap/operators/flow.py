@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemap.operators.graph import arcs, cycles, nodes
+from lakemap.operators.graph import arcs, by_number, cycles, links, nodes
 from lakemap.session import materialize
 
 STEPS = 6  # steps along the edges of a graph without cycles that are taken in one written round
@@ -25,7 +25,7 @@ def nearest_origin(edges: DataFrame, origins: DataFrame) -> DataFrame:
     from any origin, 0 for an origin itself; of several at that distance the
     smallest name counts.
     """
-    e = materialize(arcs(edges))
+    e = materialize(links(edges))
     frontier = materialize(
         origins.select("table_name").distinct().select("table_name", F.lit(0).alias("distance"), F.col("table_name").alias("origin"))
     )
@@ -81,8 +81,17 @@ def rebuild_waves(edges: DataFrame, changed: DataFrame) -> DataFrame:
     ``changed`` has the column ``table_name``.  Tables that feed each other are
     one group.  A group's wave comes after those of all groups to rebuild that
     feed it, so no edge leads to an earlier wave, and the tables of one wave
-    can be rebuilt side by side.
+    can be rebuilt side by side.  All rounds exchange numbers in place of names.
     """
+    changed = changed.select("table_name").distinct()
+    named = materialize(links(edges))
+    numbered, ids = by_number(named, materialize(nodes(edges).unionByName(changed.toDF("node")).distinct()))
+    waves = _waves(numbered, ids.join(changed.toDF("start"), "start", "left_semi").select(F.col("id").alias("table_name")))
+    return waves.join(ids.toDF("name", "table_name"), "table_name").select(F.col("name").alias("table_name"), "wave", "changed")
+
+
+def _waves(edges: DataFrame, changed: DataFrame) -> DataFrame:
+    """The result of :func:`rebuild_waves` for tables known by number."""
     marked = changed.select("table_name").distinct().withColumn("changed", F.lit(True))
     listed = materialize(nearest_origin(edges, changed).select("table_name").join(marked, "table_name", "left"))
     source, target = (listed.select(F.col("table_name").alias(end)) for end in ("Source", "Target"))

@@ -57,7 +57,7 @@ def _numbered(names: DataFrame) -> DataFrame:
     return dealt.withColumn("place", place).join(offsets, "part").select("start", (F.col("offset") + F.col("place")).alias("id"))
 
 
-def _by_number(e: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+def by_number(e: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The arcs ``e`` between ``names`` as (Source, Target) with a number for each name, and those numbers as (start, id).
 
     Jobs that send all arcs in every round exchange far less this way.
@@ -295,7 +295,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     found = edges.sparkSession.createDataFrame([], "node long, label long")
     named = _materialize(links(edges))
     on_both_ends = named.select(F.col("src").alias("node")).distinct().join(named.select(F.col("dst").alias("node")).distinct(), "node")
-    numbered, ids = _by_number(named, _materialize(on_both_ends))
+    numbered, ids = by_number(named, _materialize(on_both_ends))
     left = cycle_core(numbered)
     loops = _materialize(named.where("src = dst").select(F.col("src").alias("node")).distinct())
     while not left.isEmpty():
@@ -339,7 +339,7 @@ def pagerank(
     value moved by more than ``tol`` (relative) over a round.
     """
     e = _materialize(arcs(edges))
-    numbered, ids = _by_number(e, e.select(F.explode(F.array("src", "dst")).alias("node")))
+    numbered, ids = by_number(e, e.select(F.explode(F.array("src", "dst")).alias("node")))
     all_nodes = ids.select(F.col("id").alias("node"))
     n = all_nodes.count()
     if not n:

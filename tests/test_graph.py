@@ -188,6 +188,22 @@ def test_more_starts_than_one_row_of_bits_holds(spark):
     assert [tuple(r) for r in impact.collect()] == [("bronze.t", 33_000, 1), ("gold.u", 33_001, 2)]
 
 
+def test_gold_root_sources_around_a_hub(spark):
+    """A made-up lake with paths through its busiest table, past it and apart from it."""
+    rng = random.Random(3)
+    names = [f"{layer}.t{i}" for layer in ("silver", "gold") for i in range(40)]
+    pairs = {(rng.choice(names), rng.choice(names)) for _ in range(70)} | {(f"s{i}", rng.choice(names)) for i in range(25)}
+    pairs |= {(n, "silver.hub") for n in names[:5]} | {("silver.hub", n) for n in names[-5:]} | {("gold.root", "gold.t1")}
+    df = spark.createDataFrame(sorted(pairs), "Source string, Target string")
+    found = graph.gold_root_sources(df)
+    sources = {s for s, _ in pairs} - {t for _, t in pairs}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(
+        (t, s) for s in sources for t in graphmodel.bfs(pairs, s) if t.startswith("gold.")
+    )
+    after_pairs = found._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Exchange" not in after_pairs and "Join" not in after_pairs
+
+
 def test_no_edges_give_no_ranks_and_no_cycles(spark):
     none = spark.createDataFrame([], "Source string, Target string")
     assert graph.upstream_closure(none).count() == graph.downstream_impact(none).count() == 0

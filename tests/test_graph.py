@@ -188,6 +188,12 @@ def test_more_starts_than_one_row_of_bits_holds(spark):
     assert [tuple(r) for r in impact.collect()] == [("bronze.t", 33_000, 1), ("gold.u", 33_001, 2)]
 
 
+def test_closure_never_exchanges_pairs(edges):
+    """There can be a thousand times as many pairs as bytes of bits, so names are added where pairs are written out."""
+    after_pairs = graph.upstream_closure(edges)._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
+    assert "Exchange" not in after_pairs and "Join" not in after_pairs
+
+
 def test_gold_root_sources_around_a_hub(spark):
     """A made-up lake with paths through its busiest table, past it and apart from it."""
     rng = random.Random(3)
